@@ -30,13 +30,18 @@ edge and measures the height above the higher of the two minima.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's code with the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDMARKS = ("P", "Q", "R", "S", "T")
 
 LANDMARK_FIELDS = ", ".join(f"{m.lower()}_idx int, {m.lower()}_amp double" for m in LANDMARKS)

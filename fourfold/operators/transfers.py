@@ -158,8 +158,7 @@ def timeline_snapshots(timeline: DataFrame) -> DataFrame:
     occurs in the timeline, an equi-join instead of a theta join.
     """
     years = timeline.select(F.col("year").alias("as_of_year")).distinct()
-    # One row per (year, kept category): the unpartitioned window sees a small table.
-    last = F.max("year").over(Window.partitionBy())
+    last = timeline.agg(F.max("year")).scalar()
     expanded = timeline.withColumn("as_of_year", F.explode(F.sequence(F.col("year"), last)))
     return (expanded.join(years, "as_of_year")
             .select(F.col("as_of_year").cast("int"), F.col("year").cast("int"), "category", "quantity"))
