@@ -38,14 +38,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 # Ship this module's code with the UDF, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LANDMARKS = ("P", "Q", "R", "S", "T")
 
-LANDMARK_FIELDS = ", ".join(f"{m.lower()}_idx int, {m.lower()}_amp double" for m in LANDMARKS)
-LANDMARK_SCHEMA = f"struct<{LANDMARK_FIELDS}>"
+LANDMARK_SCHEMA = StructType([StructField(f"{m.lower()}_{f}", IntegerType() if f == "idx" else DoubleType())
+                              for m in LANDMARKS for f in ("idx", "amp")])
 
 
 def local_maxima(x: np.ndarray) -> np.ndarray:

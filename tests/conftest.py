@@ -61,28 +61,47 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 3}g}")
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
         return v.isoformat(sep=" ")
     return v
 
 
-def rows_of_spark(df, digits: int = 6) -> list:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _key(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_key(x) for x in v)
+    return v
+
+
+def _rows(rows) -> list:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: repr(_key(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of_spark(df) -> list:
+    return _rows(df.collect())
 
 
-def rows_of_duck(con, sql: str, digits: int = 6) -> list:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+def rows_of_duck(con, sql: str) -> list:
+    return _rows(con.execute(sql).fetchall())
 
 
-def assert_same_rows(df, con, sql: str, digits: int = 6) -> None:
-    got, want = rows_of_spark(df, digits), rows_of_duck(con, sql, digits)
+def assert_same_rows(df, con, sql: str) -> None:
+    got, want = rows_of_spark(df), rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
