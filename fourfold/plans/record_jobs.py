@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fourfold.operators import facets
 from fourfold.operators import records as ops
 from fourfold.plans import tables
 
@@ -71,3 +72,8 @@ def records_page(spark: SparkSession, folder: str, predicate: Column | None = No
                  **filters) -> DataFrame:
     """One page of the record table after a filter and sort (longest records first by default)."""
     return ops.records_page(search_transcriptions(spark, folder, **filters), predicate, sort, page, size)
+
+
+def facet_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct values of every filter column of the three clean tables."""
+    return facets.facet_values(tables.transfers(spark, folder), tables.bases(spark, folder), tables.records(spark, folder))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from fourfold.plans.transfer_sql import _WS, _strip, _tok
 
-CLEAN_RECORDS_SQL = f"""
-WITH raw_r AS (
+CLEAN_RECORDS_CTES = f"""raw_r AS (
   SELECT serial_no, {_tok('description')} AS description, {_tok('medical_specialty')} AS medical_specialty,
          {_tok('sample_name')} AS sample_name, {_tok('transcription')} AS transcription, {_tok('keywords')} AS keywords,
          {_tok('cleaned_transcription')} AS cleaned_transcription
@@ -15,7 +14,9 @@ WITH raw_r AS (
          regexp_replace({_strip("COALESCE(keywords, '')")}, ',+$', '') AS keywords, cleaned_transcription,
          CAST(COALESCE(length(cleaned_transcription), 0) AS INTEGER) AS transcription_length
   FROM raw_r
-), stats AS (
+)"""
+
+CLEAN_RECORDS_SQL = "WITH " + CLEAN_RECORDS_CTES + f""", stats AS (
   SELECT medical_specialty, COUNT(*) AS volume, AVG(transcription_length) AS avg_complexity
   FROM clean_r WHERE medical_specialty IS NOT NULL GROUP BY medical_specialty
 ), names AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fourfold.plans.base_sql import BASES_CTES
+from fourfold.plans.record_sql import CLEAN_RECORDS_CTES
 from fourfold.plans.transfer_sql import CLEAN_TRANSFERS_SQL
 
 STATE_PROFILE_CTES = CLEAN_TRANSFERS_SQL + ", " + BASES_CTES + """
@@ -104,3 +105,17 @@ SELECT CAST(row_number() OVER (ORDER BY (bases_score + value_score) / 2 DESC, st
        bases_score, value_score, (bases_score + value_score) / 2 AS score
 FROM scored QUALIFY rank <= 25
 """
+
+
+FACET_VALUES_SQL = CLEAN_TRANSFERS_SQL + ", " + BASES_CTES + ", " + CLEAN_RECORDS_CTES + """
+, v AS (
+  SELECT DISTINCT 'transfers.state' AS facet, state AS value FROM clean WHERE state IS NOT NULL
+  UNION SELECT DISTINCT 'transfers.category', category FROM clean WHERE category IS NOT NULL
+  UNION SELECT DISTINCT 'bases.component', component FROM clean_b WHERE component IS NOT NULL
+  UNION SELECT DISTINCT 'bases.oper_stat', oper_stat FROM clean_b WHERE oper_stat IS NOT NULL
+  UNION SELECT DISTINCT 'bases.state_terr', state_terr FROM clean_b WHERE state_terr IS NOT NULL
+  UNION SELECT DISTINCT 'bases.joint_base', joint_base FROM clean_b WHERE joint_base IS NOT NULL
+  UNION SELECT DISTINCT 'transcriptions.medical_specialty', medical_specialty FROM clean_r
+        WHERE medical_specialty IS NOT NULL)
+SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position FROM v
+"""

@@ -68,6 +68,7 @@ CASES = [
     (record_jobs.demand_quadrants, record_sql.DEMAND_QUADRANTS_SQL),
     (record_jobs.resource_index, record_sql.RESOURCE_INDEX_SQL),
     (record_jobs.records_page, record_sql.RECORDS_PAGE_SQL),
+    (record_jobs.facet_values, state_sql.FACET_VALUES_SQL),
     (file_jobs.ingest_heartbeats, signal_sql.INGEST_HEARTBEATS_SQL),
     (signal_jobs.class_distribution, signal_sql.CLASS_DISTRIBUTION_SQL),
     (signal_jobs.class_waveform_stats, signal_sql.CLASS_WAVEFORM_STATS_SQL),
