@@ -55,4 +55,4 @@ def to_number(c: str | Column) -> Column:
 def to_timestamp_iso(c: str | Column) -> Column:
     """Valid ISO date or date-time as ``timestamp_ntz``, else null (impossible dates included)."""
     s = strip(c)
-    return F.when(s.rlike(ISO_DATETIME), F.regexp_replace(s, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.common import bounded_broadcast, isin_or_all, keep_top_groups, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, top_k, where_all
 from fourfold.operators.stats import box_stats
 
 # Service branches in the order they are tested against the component text.
@@ -45,7 +45,7 @@ def base_points(b: DataFrame) -> DataFrame:
 def with_state_code(b: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Add ``state``, the code whose name equals ``state_terr`` exactly; unmapped rows are dropped."""
     names = state_codes.select(F.col("name").alias("state_terr"), F.col("code").alias("state")).dropDuplicates(["state_terr"])
-    return b.join(bounded_broadcast(names), "state_terr", "inner")
+    return b.join(lookup(names), "state_terr", "inner")
 
 
 def base_density(b: DataFrame, state_codes: DataFrame) -> DataFrame:

@@ -7,18 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup tables above this many rows are joined with a shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 200_000
+def lookup(df: DataFrame) -> DataFrame:
+    """A lookup table for a join, left to Spark's size-based join selection.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for real lookups, and a
-    lookup that has grown past the bound falls back to a shuffled join.
+    The planner broadcasts it only while its size statistics stay under
+    ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks the real
+    size at run time); a lookup that has grown past the threshold is joined with a
+    shuffle instead. No extra job runs to check the size.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str | None = "rank") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions.text import strip
-from fourfold.operators.common import bounded_broadcast, isin_or_all, keep_top_groups, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, top_k, where_all
 from fourfold.operators.stats import box_stats
 
 PAGE_COLUMNS = ("serial_no", "medical_specialty", "sample_name", "description", "transcription_length")
@@ -51,7 +51,7 @@ def extract_keywords(r: DataFrame, stop_terms: DataFrame | None = None, min_len:
     terms = entries.where(F.col("pos") > 0).select(
         "serial_no", F.col("pos").cast("int"), F.lower(strip("entry")).alias("term"))
     terms = terms.where(F.char_length("term").between(min_len, max_len))
-    return terms.join(bounded_broadcast(stop_terms.select("term")), "term", "left_anti").select("serial_no", "pos", "term")
+    return terms.join(lookup(stop_terms.select("term")), "term", "left_anti").select("serial_no", "pos", "term")
 
 
 def top_keywords(keywords: DataFrame, k: int = 30) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.bases import with_state_code
-from fourfold.operators.common import bounded_broadcast, isin_or_all, keep_top_groups, scaled_to_max, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, scaled_to_max, top_k, where_all
 
 PROFILE_COLUMNS = ("state", "state_name", "region", "equipment_value", "equipment_count", "n_agencies", "base_count")
 
@@ -31,7 +31,7 @@ def state_profile(t: DataFrame, b: DataFrame, state_codes: DataFrame) -> DataFra
     codes = (state_codes.select(F.col("code").alias("_code"), F.col("name").alias("state_name"),
                                 F.col("region").alias("_region")).dropDuplicates(["_code"]))
     joined = equipment.join(sites, "state", "full")
-    return (joined.join(bounded_broadcast(codes), F.col("state") == F.col("_code"), "left")
+    return (joined.join(lookup(codes), F.col("state") == F.col("_code"), "left")
             .select("state", "state_name",
                     F.coalesce(F.col("_region"), F.lit("Other")).alias("region"),
                     F.coalesce(F.col("equipment_value"), F.lit(0.0)).alias("equipment_value"),

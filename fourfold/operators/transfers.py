@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.common import bounded_broadcast, isin_or_all, keep_top_groups, top_k
+from fourfold.operators.common import isin_or_all, keep_top_groups, top_k
 
 DEFAULT_YEAR_RANGE = (1990, 2021)
 
@@ -63,7 +63,7 @@ def state_totals(t: DataFrame, states=None, year_range=None, categories=None) ->
 def with_region(df: DataFrame, state_codes: DataFrame, state: str = "state", default: str = "Other") -> DataFrame:
     """Add the census region of an exact state-code match; ``default`` for a miss or null region."""
     regions = state_codes.select(F.col("code").alias("_code"), F.col("region").alias("_region")).dropDuplicates(["_code"])
-    return (df.join(bounded_broadcast(regions), F.col(state) == F.col("_code"), "left")
+    return (df.join(lookup(regions), F.col(state) == F.col("_code"), "left")
             .withColumn("region", F.coalesce(F.col("_region"), F.lit(default)))
             .drop("_code", "_region"))
 
@@ -94,7 +94,7 @@ def year_bounds(t: DataFrame, default: tuple[int, int] = DEFAULT_YEAR_RANGE) ->
 def per_capita_value(totals: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Value per resident for states with an exact state-code match."""
     pop = state_codes.select(F.col("code").alias("state"), F.col("population").cast("long")).dropDuplicates(["state"])
-    return (totals.join(bounded_broadcast(pop), "state", "inner")
+    return (totals.join(lookup(pop), "state", "inner")
             .select("state", "equipment_value", "population",
                     F.try_divide(F.col("equipment_value"), F.col("population").cast("double")).alias("value_per_capita")))
 
@@ -172,7 +172,7 @@ def demil_breakdown(t: DataFrame, demil_labels: DataFrame, k: int = 8) -> DataFr
     per_code = t.groupBy("category", "demil_code").agg(F.sum("acquisition_value").alias("value"))
     kept = keep_top_groups(per_code, "category", k, F.sum("value"))
     labels = demil_labels.select(F.col("code").alias("_code"), F.col("label").alias("_label")).dropDuplicates(["_code"])
-    labelled = (kept.join(bounded_broadcast(labels), F.col("demil_code") == F.col("_code"), "left")
+    labelled = (kept.join(lookup(labels), F.col("demil_code") == F.col("_code"), "left")
                 .withColumn("demil_label", F.coalesce(F.col("_label"), F.col("demil_code"))))
     return labelled.groupBy("category", "demil_label").agg(F.sum("value").alias("value"))
 

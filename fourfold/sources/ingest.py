@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions.text import null_tokens, rstrip_commas, strip, to_number, to_timestamp_iso
-from fourfold.operators.common import bounded_broadcast
+from fourfold.operators.common import lookup
 from fourfold.sources.raw import require_columns
 
 TRANSFER_REQUIRED = ("state", "agency_name", "nsn", "item_name", "quantity", "acquisition_value",
@@ -46,10 +46,10 @@ def _with_optional(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 def categorize_nsn(df: DataFrame, nsn_prefixes: DataFrame, nsn: str = "nsn", out: str = "category",
                    default: str = "Other") -> DataFrame:
     """Category of the first two characters of the stock number, unstripped; else ``default``."""
-    lookup = (nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
-              .dropDuplicates(["_prefix"]))
+    prefixes = (nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
+                .dropDuplicates(["_prefix"]))
     return (df.withColumn("_prefix", F.substring(F.col(nsn), 1, 2))
-            .join(bounded_broadcast(lookup), "_prefix", "left")
+            .join(lookup(prefixes), "_prefix", "left")
             .withColumn(out, F.coalesce(F.col("_category"), F.lit(default)))
             .drop("_prefix", "_category"))
 
@@ -159,8 +159,8 @@ def label_beats(raw: DataFrame, beat_classes: DataFrame) -> tuple[DataFrame, Dat
         "source_file", (F.row_number().over(Window.orderBy("source_file")).cast("bigint") - 1).alias("_file_rank"))
     classes = (beat_classes.select("dataset", F.col("label").cast("int").alias("label"), "class_name")
                .dropDuplicates(["dataset", "label"]))
-    beats = (kept.join(bounded_broadcast(files), "source_file")
-             .join(bounded_broadcast(classes), ["dataset", "label"], "left")
+    beats = (kept.join(lookup(files), "source_file")
+             .join(lookup(classes), ["dataset", "label"], "left")
              .select("dataset", "split", "source_file", "line_no",
                      (F.shiftleft(F.col("_file_rank"), 32) + F.col("line_no")).alias("beat_id"),
                      "label",
