@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.common import isin_or_all, keep_top_groups, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, top_k, where_all
 from fourfold.operators.stats import box_stats
 
 # Service branches in the order they are tested against the component text.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions.text import strip
-from fourfold.operators.common import isin_or_all, keep_top_groups, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, top_k, where_all
 from fourfold.operators.stats import box_stats
 
 PAGE_COLUMNS = ("serial_no", "medical_specialty", "sample_name", "description", "transcription_length")

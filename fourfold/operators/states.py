@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.bases import with_state_code
-from fourfold.operators.common import isin_or_all, keep_top_groups, scaled_to_max, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, scaled_to_max, top_k, where_all
 
 PROFILE_COLUMNS = ("state", "state_name", "region", "equipment_value", "equipment_count", "n_agencies", "base_count")
 

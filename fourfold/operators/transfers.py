@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.common import isin_or_all, keep_top_groups, top_k
+from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, top_k
 
 DEFAULT_YEAR_RANGE = (1990, 2021)
 
