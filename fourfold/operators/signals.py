@@ -86,7 +86,7 @@ def prepare_beats(beats: DataFrame, head: int = 15, tail: int = 5, window: int =
     """Trim ``head`` and ``tail`` samples, min-max scale, then smooth with a short window."""
     trimmed = beats.select("beat_id", arrays.trim_edges(F.col("signal"), head, tail).alias("_t"))
     scaled = _normalized(trimmed, "_t", "_n")
-    prepared = F.when(F.size("_n") == 0, F.col("_n")).otherwise(arrays.moving_average(F.col("_n"), window))
+    prepared = F.when(F.size("_t") == 0, F.col("_t")).otherwise(arrays.moving_average(F.col("_n"), window))
     return scaled.select("beat_id", prepared.alias("prepared"))
 
 
