@@ -104,10 +104,11 @@ def resplit_ptbdb(beats: DataFrame, fraction: float = 0.8, seed: int = 42) -> Da
 
 
 def trimmed_sample(beats: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
-    """Up to ``n`` beats per class, each with a seeded position ``_order`` for shuffling within its file."""
+    """Up to ``n`` beats per class, each with its source file and a seeded position ``_order``
+    for shuffling within the file written for its kind."""
     s = sample_per_group(beats, list(CLASS_KEYS), "beat_id", n, seed, purpose="trimmed")
     return s.withColumn("_order", seeded_position(seed, "trimmed-order", F.col("beat_id"))).select(
-        "dataset", "split", "beat_id", "label", "signal", "_order")
+        "dataset", "split", "beat_id", "label", "signal", "source_file", "_order")
 
 
 def pca_embedding(beats: DataFrame, k: int = 2) -> DataFrame:
