@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, keep_top_groups_small, lookup, top_k, where_all
 from fourfold.operators.stats import box_stats
 
 # Service branches in the order they are tested against the component text.
@@ -103,7 +103,7 @@ def top_state_branches(b: DataFrame, k: int = 20) -> DataFrame:
     """Rows per (state, component) in the ``k`` states with the most rows of non-null component."""
     rows = b.where(F.col("component").isNotNull())
     counts = rows.groupBy("state_terr", "component").agg(F.count(F.lit(1)).alias("n"))
-    return keep_top_groups(counts, "state_terr", k, F.sum("n"))
+    return keep_top_groups_small(counts, "state_terr", k, "n")
 
 
 def branch_panels(b: DataFrame, k: int = 6) -> DataFrame:

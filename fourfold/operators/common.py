@@ -44,6 +44,19 @@ def keep_top_groups(df: DataFrame, key: str, k: int, measure: Column, measure_na
     return df.join(F.broadcast(chosen.select(key)), key, "left_semi")
 
 
+def keep_top_groups_small(df: DataFrame, key: str, k: int, measure: str) -> DataFrame:
+    """Like :func:`keep_top_groups` for an already aggregated, small table, in one pass.
+
+    Group totals and their ranking are window functions over the small table, so the
+    aggregate that produced it is computed once instead of once per branch.
+    """
+    rows = df.where(F.col(key).isNotNull())
+    rows = rows.withColumn("_group_total", F.sum(measure).over(Window.partitionBy(key)))
+    # One row per aggregated cell: the unpartitioned ranking window sees a small table.
+    rank = F.dense_rank().over(Window.orderBy(F.col("_group_total").desc(), F.col(key).asc()))
+    return rows.withColumn("_group_rank", rank).where(F.col("_group_rank") <= k).drop("_group_total", "_group_rank")
+
+
 def scaled_to_max(measure: str, max_col: Column, scale: float = 100.0, not_positive: float | None = 0.0) -> Column:
     """``scale * measure / max`` where the maximum is positive; else ``not_positive``."""
     ratio = F.lit(scale) * F.col(measure) / max_col

@@ -109,13 +109,17 @@ def specialty_pareto(r: DataFrame, k: int = 20) -> DataFrame:
 
 def demand_quadrants(stats: DataFrame) -> DataFrame:
     """Each specialty's quadrant by volume and mean length against their medians (``>=``)."""
-    med_v = stats.agg(F.median(F.col("volume").cast("double"))).scalar()
-    med_c = stats.agg(F.median("avg_complexity")).scalar()
-    high_v, high_c = F.col("volume") >= med_v, F.col("avg_complexity") >= med_c
+    # One row per specialty: the unpartitioned windows see a small table.
+    every = Window.partitionBy()
+    med = stats.select("medical_specialty", F.col("volume").cast("long").alias("volume"), "avg_complexity",
+                       F.median(F.col("volume").cast("double")).over(every).alias("median_volume"),
+                       F.median("avg_complexity").over(every).alias("median_complexity"))
+    high_v = F.col("volume") >= F.col("median_volume")
+    high_c = F.col("avg_complexity") >= F.col("median_complexity")
     quadrant = (F.when(high_v & high_c, F.lit("High Volume + Complex")).when(high_v, F.lit("High Volume"))
                 .when(high_c, F.lit("Complex Cases")).otherwise(F.lit("Low Priority")))
-    return stats.select("medical_specialty", F.col("volume").cast("long"), "avg_complexity",
-                        med_v.alias("median_volume"), med_c.alias("median_complexity"), quadrant.alias("quadrant"))
+    return med.select("medical_specialty", "volume", "avg_complexity", "median_volume", "median_complexity",
+                      quadrant.alias("quadrant"))
 
 
 def resource_index(stats: DataFrame, k: int = 20) -> DataFrame:

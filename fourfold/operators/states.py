@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.bases import with_state_code
-from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, scaled_to_max, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups_small, lookup, scaled_to_max, top_k, where_all
 
 PROFILE_COLUMNS = ("state", "state_name", "region", "equipment_value", "equipment_count", "n_agencies", "base_count")
 
@@ -28,8 +28,8 @@ def state_profile(t: DataFrame, b: DataFrame, state_codes: DataFrame) -> DataFra
                       F.count_distinct("agency_name").cast("long").alias("n_agencies")))
     sites = (with_state_code(b, state_codes).groupBy("state")
              .agg(F.count_distinct("site_name").cast("long").alias("base_count")))
-    codes = (state_codes.select(F.col("code").alias("_code"), F.col("name").alias("state_name"),
-                                F.col("region").alias("_region")).dropDuplicates(["_code"]))
+    codes = state_codes.select(F.col("code").alias("_code"), F.col("name").alias("state_name"),
+                               F.col("region").alias("_region"))
     joined = equipment.join(sites, "state", "full")
     return (joined.join(lookup(codes), F.col("state") == F.col("_code"), "left")
             .select("state", "state_name",
@@ -119,19 +119,21 @@ def value_trend_by_region(selected: DataFrame) -> DataFrame:
 
 def branch_category_matrix(cells: DataFrame, k: int = 10) -> DataFrame:
     """``log10(value + 1)`` per (component, category) for the ``k`` categories with the most value."""
-    kept = keep_top_groups(cells, "category", k, F.sum("value"))
+    kept = keep_top_groups_small(cells, "category", k, "value")
     return kept.select("component", "category", F.log10(F.col("value") + 1).alias("log_value"))
 
 
 def state_quadrants(selected: DataFrame) -> DataFrame:
     """States with installations and value, flagged against the medians of those states."""
     rows = selected.where((F.col("base_count") > 0) & (F.col("equipment_value") > 0))
-    med_bases = rows.agg(F.median(F.col("base_count").cast("double"))).scalar()
-    med_value = rows.agg(F.median("equipment_value")).scalar()
-    return rows.select("state", "base_count", "equipment_value",
-                       med_bases.alias("median_bases"), med_value.alias("median_value"),
-                       (F.col("base_count") >= med_bases).alias("high_bases"),
-                       (F.col("equipment_value") >= med_value).alias("high_value"))
+    # One row per state: the unpartitioned windows see a small table.
+    every = Window.partitionBy()
+    med = rows.select("state", "base_count", "equipment_value",
+                      F.median(F.col("base_count").cast("double")).over(every).alias("median_bases"),
+                      F.median("equipment_value").over(every).alias("median_value"))
+    return med.select("state", "base_count", "equipment_value", "median_bases", "median_value",
+                      (F.col("base_count") >= F.col("median_bases")).alias("high_bases"),
+                      (F.col("equipment_value") >= F.col("median_value")).alias("high_value"))
 
 
 def bases_vs_value(selected: DataFrame, k: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, top_k
+from fourfold.operators.common import isin_or_all, keep_top_groups_small, lookup, top_k
 
 DEFAULT_YEAR_RANGE = (1990, 2021)
 
@@ -62,7 +62,7 @@ def state_totals(t: DataFrame, states=None, year_range=None, categories=None) ->
 
 def with_region(df: DataFrame, state_codes: DataFrame, state: str = "state", default: str = "Other") -> DataFrame:
     """Add the census region of an exact state-code match; ``default`` for a miss or null region."""
-    regions = state_codes.select(F.col("code").alias("_code"), F.col("region").alias("_region")).dropDuplicates(["_code"])
+    regions = state_codes.select(F.col("code").alias("_code"), F.col("region").alias("_region"))
     return (df.join(lookup(regions), F.col(state) == F.col("_code"), "left")
             .withColumn("region", F.coalesce(F.col("_region"), F.lit(default)))
             .drop("_code", "_region"))
@@ -93,7 +93,7 @@ def year_bounds(t: DataFrame, default: tuple[int, int] = DEFAULT_YEAR_RANGE) ->
 
 def per_capita_value(totals: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Value per resident for states with an exact state-code match."""
-    pop = state_codes.select(F.col("code").alias("state"), F.col("population").cast("long")).dropDuplicates(["state"])
+    pop = state_codes.select(F.col("code").alias("state"), F.col("population").cast("long"))
     return (totals.join(lookup(pop), "state", "inner")
             .select("state", "equipment_value", "population",
                     F.try_divide(F.col("equipment_value"), F.col("population").cast("double")).alias("value_per_capita")))
@@ -143,24 +143,25 @@ def avg_value_per_item(t: DataFrame, k: int = 25) -> DataFrame:
 def category_timeline(t: DataFrame, k: int = 5) -> DataFrame:
     """Quantity per (year, category) for the ``k`` categories with the most units, dated rows only.
 
-    The rows are aggregated once; the top categories are chosen from that small table.
+    The rows are aggregated once; the top categories are ranked within that small table.
     """
     per_year = (t.where(F.col("year").isNotNull()).groupBy("year", "category")
                 .agg(F.sum("quantity").cast("long").alias("quantity")))
-    kept = keep_top_groups(per_year, "category", k, F.sum("quantity"))
+    kept = keep_top_groups_small(per_year, "category", k, "quantity")
     return kept.select(F.col("year").cast("int"), "category", "quantity")
 
 
 def timeline_snapshots(timeline: DataFrame) -> DataFrame:
     """For each year Y of the timeline, its rows with year <= Y, tagged ``as_of_year = Y``.
 
-    Each row is expanded to the later years up to the last one and kept where that year
-    occurs in the timeline, an equi-join instead of a theta join.
+    Each row is expanded to the timeline's years from its own year on; there is no
+    theta join. The timeline holds one row per (year, kept category), so the
+    unpartitioned windows that find its years see a small table.
     """
-    years = timeline.select(F.col("year").alias("as_of_year")).distinct()
-    last = timeline.agg(F.max("year")).scalar()
-    expanded = timeline.withColumn("as_of_year", F.explode(F.sequence(F.col("year"), last)))
-    return (expanded.join(years, "as_of_year")
+    every = Window.partitionBy()
+    years = timeline.withColumn("_years", F.array_sort(F.collect_set("year").over(every)))
+    later = F.filter("_years", lambda y: y >= F.col("year"))
+    return (years.select("year", "category", "quantity", F.explode(later).alias("as_of_year"))
             .select(F.col("as_of_year").cast("int"), F.col("year").cast("int"), "category", "quantity"))
 
 
@@ -170,8 +171,8 @@ def demil_breakdown(t: DataFrame, demil_labels: DataFrame, k: int = 8) -> DataFr
     The label is the lookup's label for an exact code, else the code itself.
     """
     per_code = t.groupBy("category", "demil_code").agg(F.sum("acquisition_value").alias("value"))
-    kept = keep_top_groups(per_code, "category", k, F.sum("value"))
-    labels = demil_labels.select(F.col("code").alias("_code"), F.col("label").alias("_label")).dropDuplicates(["_code"])
+    kept = keep_top_groups_small(per_code, "category", k, "value")
+    labels = demil_labels.select(F.col("code").alias("_code"), F.col("label").alias("_label"))
     labelled = (kept.join(lookup(labels), F.col("demil_code") == F.col("_code"), "left")
                 .withColumn("demil_label", F.coalesce(F.col("_label"), F.col("demil_code"))))
     return labelled.groupBy("category", "demil_label").agg(F.sum("value").alias("value"))

@@ -46,8 +46,7 @@ def _with_optional(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 def categorize_nsn(df: DataFrame, nsn_prefixes: DataFrame, nsn: str = "nsn", out: str = "category",
                    default: str = "Other") -> DataFrame:
     """Category of the first two characters of the stock number, unstripped; else ``default``."""
-    prefixes = (nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
-                .dropDuplicates(["_prefix"]))
+    prefixes = nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
     return (df.withColumn("_prefix", F.substring(F.col(nsn), 1, 2))
             .join(lookup(prefixes), "_prefix", "left")
             .withColumn(out, F.coalesce(F.col("_category"), F.lit(default)))
@@ -157,8 +156,7 @@ def label_beats(raw: DataFrame, beat_classes: DataFrame) -> tuple[DataFrame, Dat
     files = raw.select("source_file").distinct()
     files = files.select(
         "source_file", (F.row_number().over(Window.orderBy("source_file")).cast("bigint") - 1).alias("_file_rank"))
-    classes = (beat_classes.select("dataset", F.col("label").cast("int").alias("label"), "class_name")
-               .dropDuplicates(["dataset", "label"]))
+    classes = beat_classes.select("dataset", F.col("label").cast("int").alias("label"), "class_name")
     beats = (kept.join(lookup(files), "source_file")
              .join(lookup(classes), ["dataset", "label"], "left")
              .select("dataset", "split", "source_file", "line_no",
