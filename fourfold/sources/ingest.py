@@ -47,10 +47,10 @@ def categorize_nsn(df: DataFrame, nsn_prefixes: DataFrame, nsn: str = "nsn", out
                    default: str = "Other") -> DataFrame:
     """Category of the first two characters of the stock number, unstripped; else ``default``."""
     prefixes = nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
-    return (df.withColumn("_prefix", F.substring(F.col(nsn), 1, 2))
-            .join(lookup(prefixes), "_prefix", "left")
-            .withColumn(out, F.coalesce(F.col("_category"), F.lit(default)))
-            .drop("_prefix", "_category"))
+    keyed = df.withColumn("_prefix", F.substring(F.col(nsn), 1, 2))
+    joined = keyed.join(lookup(prefixes), "_prefix", "left")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.coalesce(F.col("_category"), F.lit(default)).alias(out))
 
 
 def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame) -> DataFrame:
@@ -62,23 +62,31 @@ def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame) -> DataFrame:
     default to ``Unknown``; category comes from the stock-number prefix.
     """
     require_columns(raw, TRANSFER_REQUIRED, "transfers")
-    t = _tokens_to_null(_with_optional(raw, {"ui": "string", "demil_ic": "string"}))
-    ship_date = to_timestamp_iso("ship_date")
-    t = t.select(
-        F.col("state"),
-        strip("agency_name").alias("agency_name"),
-        F.col("nsn"),
-        F.col("item_name"),
-        F.coalesce(to_number("quantity").try_cast("bigint"), F.lit(0).cast("bigint")).alias("quantity"),
-        F.col("ui"),
-        F.coalesce(to_number("acquisition_value"), F.lit(0.0)).alias("acquisition_value"),
-        strip(F.coalesce(F.col("demil_code"), F.lit("Unknown"))).alias("demil_code"),
-        to_number("demil_ic").alias("demil_ic"),
+    present = set(raw.columns)
+
+    def text(c: str):
+        return null_tokens(c) if c in present else F.lit(None).cast("string")
+
+    ship_date = to_timestamp_iso(text("ship_date"))
+    typed = raw.select(
+        text("state").alias("state"),
+        strip(text("agency_name")).alias("agency_name"),
+        text("nsn").alias("nsn"),
+        text("item_name").alias("item_name"),
+        F.coalesce(to_number(text("quantity")).try_cast("bigint"), F.lit(0).cast("bigint")).alias("quantity"),
+        text("ui").alias("ui"),
+        F.coalesce(to_number(text("acquisition_value")), F.lit(0.0)).alias("acquisition_value"),
+        strip(F.coalesce(text("demil_code"), F.lit("Unknown"))).alias("demil_code"),
+        to_number(text("demil_ic")).alias("demil_ic"),
         ship_date.alias("ship_date"),
         F.year(ship_date).alias("year"),
-        strip(F.coalesce(F.col("station_type"), F.lit("Unknown"))).alias("station_type"),
+        strip(F.coalesce(text("station_type"), F.lit("Unknown"))).alias("station_type"),
+        F.substring(text("nsn"), 1, 2).alias("_prefix"),
     )
-    return categorize_nsn(t, nsn_prefixes).select(*TRANSFER_COLUMNS)
+    prefixes = nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
+    joined = typed.join(lookup(prefixes), "_prefix", "left")
+    return joined.select(*[F.col(c) for c in TRANSFER_COLUMNS if c != "category"],
+                         F.coalesce(F.col("_category"), F.lit("Other")).alias("category")).select(*TRANSFER_COLUMNS)
 
 
 def clean_bases(raw: DataFrame) -> DataFrame:
