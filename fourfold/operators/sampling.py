@@ -26,11 +26,12 @@ def sample_per_group(df: DataFrame, groups: Sequence[str], key: str, n: int, see
     """
     h = seeded_order(seed, purpose, F.col(key))
     w = Window.partitionBy(*groups).orderBy(F.col("_h"), F.col(key))
+    # The filter must compare the row number itself for Spark to limit each group per task.
     return (df.withColumn("_h", h)
-            .withColumn(index_col, F.row_number().over(w) - 1)
-            .where(F.col(index_col) < n)
-            .withColumn(index_col, F.col(index_col).cast("int"))
-            .drop("_h"))
+            .withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") <= n)
+            .withColumn(index_col, (F.col("_rn") - 1).cast("int"))
+            .drop("_h", "_rn"))
 
 
 def exact_split(df: DataFrame, key: str, fraction: float, seed: int, purpose: str = "split",
