@@ -98,7 +98,7 @@ def clean_bases(raw: DataFrame) -> DataFrame:
         "shape_leng": "double", "shape_area": "double"}))
     parts = F.split(F.col("geo_point"), ",")
     b = b.select(
-        "objectid_1", "objectid",
+        F.col("objectid_1").try_cast("bigint").alias("objectid_1"), F.col("objectid").try_cast("bigint").alias("objectid"),
         strip("component").alias("component"),
         F.coalesce(strip("site_name"), F.lit("Unknown")).alias("site_name"),
         F.coalesce(strip("joint_base"), F.lit("Not Joint")).alias("joint_base"),
@@ -109,8 +109,8 @@ def clean_bases(raw: DataFrame) -> DataFrame:
         to_number(F.get(parts, 1)).alias("lon"),
         F.coalesce(to_number("area"), F.lit(0.0)).alias("area"),
         F.coalesce(to_number("perimeter"), F.lit(0.0)).alias("perimeter"),
-        F.col("shape_leng").cast("double").alias("shape_leng"),
-        F.col("shape_area").cast("double").alias("shape_area"),
+        F.col("shape_leng").try_cast("double").alias("shape_leng"),
+        F.col("shape_area").try_cast("double").alias("shape_area"),
         "geo_shape",
     )
     return b.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*BASE_COLUMNS)
