@@ -96,6 +96,11 @@ def sample_per_class(beats: DataFrame, n: int = 50, seed: int = 42) -> DataFrame
     return s.select(*CLASS_KEYS, "sample_idx", "beat_id", "signal")
 
 
+def union_labelled(normal: DataFrame, abnormal: DataFrame, label: str = "label") -> DataFrame:
+    """Both beat tables as one, with ``label`` overwritten by 0 for ``normal`` and 1 for ``abnormal``."""
+    return (normal.withColumn(label, F.lit(0)).unionByName(abnormal.withColumn(label, F.lit(1))))
+
+
 def resplit_ptbdb(beats: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """The two-class set split by a seeded draw with exactly ``floor(fraction * n)`` train beats."""
     ptb = beats.where(F.col("dataset") == "ptbdb").select("beat_id", "label", "class_name")

@@ -170,3 +170,15 @@ def composite_state_ranking(selected: DataFrame, k: int = 25) -> DataFrame:
     scored = scored.withColumn("score", (F.col("bases_score") + F.col("value_score")) / 2)
     return top_k(scored, k, [F.col("score").desc(), F.col("state").asc()]).select(
         F.col("rank").cast("int"), "state", "bases_score", "value_score", "score")
+
+
+def branch_category_pivot(cells: DataFrame, k: int = 10) -> DataFrame:
+    """The component-by-category matrix in wide form: one row per component, one
+    ``log10(value + 1)`` column per kept category, gaps as 0.
+
+    The ``k`` category names are collected to fix the pivot's columns; nothing else
+    reaches the driver.
+    """
+    kept = branch_category_matrix(cells, k)
+    names = [r["category"] for r in kept.select("category").distinct().orderBy("category").limit(k).collect()]
+    return kept.groupBy("component").pivot("category", names).agg(F.first("log_value")).fillna(0.0)

@@ -170,3 +170,10 @@ def test_strips_keep_complete_beats_and_a_lone_short_one(spark):
     assert r_pos == [int(np.argmax(x)), 200 + int(np.argmax(x))]
     tracks = {(r.strip_id, r.landmark): r.positions for r in strips.fiducial_tracks(points, upto=200).collect()}
     assert tracks[(1, "R")] == [int(np.argmax(x))]
+
+
+def test_union_labelled_overwrites_labels(spark):
+    normal = beats_of(spark, {1: [0.0]}, label=7)
+    abnormal = beats_of(spark, {2: [1.0]}, label=7)
+    got = {r.beat_id: r.label for r in signals.union_labelled(normal, abnormal).collect()}
+    assert got == {1: 0, 2: 1}

@@ -240,3 +240,11 @@ def test_facets_are_sorted_exactly(transfers, bases, records):
     got = {(r.facet, r.value): r.position for r in facet_values(transfers, bases, records).collect()}
     assert got[("transfers.state", "CA")] == 1 and got[("transfers.state", "TX")] == 3
     assert got[("bases.component", "Air Force Active")] == 1
+
+
+def test_matrix_pivot_has_a_column_per_kept_category(transfers, bases, state_codes, profile):
+    cells = state_ops.branch_category_value(transfers, bases, state_codes, profile)
+    wide = state_ops.branch_category_pivot(cells, k=2)
+    assert wide.columns == ["component", V, C] or wide.columns == ["component", C, V]
+    row = {r.component: r for r in wide.collect()}["Air Force Active"]
+    assert row[V] == pytest.approx(4.698979, abs=1e-6) and row[C] == 0.0
