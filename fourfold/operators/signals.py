@@ -132,11 +132,17 @@ def pca_embedding(beats: DataFrame, k: int = 2) -> DataFrame:
     modal = lengths.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("dataset", "_len", "_c")
     plan = modal.where(F.col("_c") > 2).where(F.col("_len") > 0).collect()
     out = None
+    chosen = spark.createDataFrame([(r["dataset"], r["_len"]) for r in plan], "dataset string, _len int")
+    vectors_all = sized.join(F.broadcast(chosen), ["dataset", "_len"], "left_semi")
+    # One job for every dataset's mean vector: datasets times signal width values.
+    means = {}
+    for r in (vectors_all.select("dataset", F.posexplode("signal").alias("pos", "x"))
+              .groupBy("dataset", "pos").agg(F.avg("x").alias("m")).collect()):
+        means.setdefault(r["dataset"], {})[r["pos"]] = r["m"]
     for row in plan:
-        vectors = sized.where((F.col("dataset") == row["dataset"]) & (F.col("_len") == row["_len"]))
+        vectors = vectors_all.where(F.col("dataset") == row["dataset"])
         width = int(row["_len"])
-        mean = vectors.select(F.posexplode("signal").alias("pos", "x")).groupBy("pos").agg(F.avg("x").alias("m"))
-        mean_arr = [r["m"] for r in mean.orderBy("pos").collect()]
+        mean_arr = [means[row["dataset"]][i] for i in range(width)]
         centred = vectors.withColumn("_c", F.transform("signal", lambda x, i: x - F.element_at(
             F.array(*[F.lit(float(v)) for v in mean_arr]), i + 1)))
         model = PCA(k=min(k, width), inputCol="_v", outputCol="_p").fit(

@@ -16,7 +16,7 @@ from fourfold.operators import transfers as transfer_ops
 from fourfold.plans import state_jobs, tables
 from fourfold.sources import files, ingest
 from fourfold.sources.raw import read_table
-from fourfold.sources.workspace import new_folder
+from fourfold.sources.workspace import checkpointed, new_folder
 
 # Line counts of the four published beat files, used when no manifest is given.
 PUBLISHED_BEAT_FILES = (
@@ -110,7 +110,8 @@ def signal_summary(spark: SparkSession, folder: str, samples_per_class: int = 50
     correlations and the projection of the sampled beats are stored as JSON too.
     Every class row is bounded by the signal width and the sample size.
     """
-    beats = tables.beats(spark, folder)
+    # Every part of the summary is another pass over the beats: read them from one stored copy.
+    beats = checkpointed(tables.beats(spark, folder))
     keys = ["dataset", "split", "label"]
     dist = signals.class_distribution(beats)
     stats = signals.position_stats(beats)

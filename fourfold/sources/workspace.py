@@ -24,3 +24,16 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the work root for one job's output."""
     return f"{work_root(spark)}/fourfold/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def checkpointed(df):
+    """``df`` materialized with a reliable checkpoint in the shared work root.
+
+    Used where a job makes several passes over the same rows, so each pass reads the
+    stored rows instead of recomputing their lineage, and a lost executor's data is
+    re-read rather than recomputed from the raw tables.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
