@@ -52,7 +52,15 @@ def to_number(c: str | Column) -> Column:
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
 
 
-def to_timestamp_iso(c: str | Column) -> Column:
-    """Valid ISO date or date-time as ``timestamp_ntz``, else null (impossible dates included)."""
+def to_timestamp_iso(c: str | Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """Valid ISO date or date-time as ``timestamp_ntz``, else null (impossible dates included).
+
+    Each value is parsed on its own. ``extra_formats`` (Spark datetime patterns such as
+    ``MM/dd/yyyy``) are tried in order for values that are not ISO.
+    """
     s = strip(c)
-    return F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))
+    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))
+    if not extra_formats:
+        return iso
+    others = [F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz") for fmt in extra_formats]
+    return F.coalesce(iso, *others)

@@ -93,10 +93,10 @@ def base_hierarchy(b: DataFrame, k: int = 15) -> DataFrame:
         F.col("n").cast("long"))
 
 
-def area_box_stats(b: DataFrame) -> DataFrame:
+def area_box_stats(b: DataFrame, method: str = "linear") -> DataFrame:
     """Box-plot statistics of positive areas per non-null component."""
     rows = b.where((F.col("area") > 0) & F.col("component").isNotNull()).select("component", "area")
-    return box_stats(rows, ["component"], "area")
+    return box_stats(rows, ["component"], "area", method)
 
 
 def top_state_branches(b: DataFrame, k: int = 20) -> DataFrame:

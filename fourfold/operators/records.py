@@ -86,11 +86,11 @@ def specialty_stats(r: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("volume"), F.avg("transcription_length").alias("avg_complexity")))
 
 
-def length_box_stats(r: DataFrame, k: int = 15) -> DataFrame:
+def length_box_stats(r: DataFrame, k: int = 15, method: str = "linear") -> DataFrame:
     """Box-plot statistics of transcription length for the ``k`` specialties with most rows."""
     kept = keep_top_groups(r, "medical_specialty", k, F.count(F.lit(1)))
     return box_stats(kept.select("medical_specialty", "transcription_length"), ["medical_specialty"],
-                     "transcription_length")
+                     "transcription_length", method)
 
 
 def specialty_pareto(r: DataFrame, k: int = 20) -> DataFrame:

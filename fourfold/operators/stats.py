@@ -56,36 +56,48 @@ def _value_at(pos: Column, value: str) -> Column:
     return F.max(F.when(hit, F.col(value)))
 
 
+def _position(p: float, method: str):
+    """0-based position of quantile ``p``: ``p * (n - 1)`` (linear) or ``p * n - 0.5`` (Hazen),
+    clamped to the first and last value."""
+    n = F.col("n")
+    if method == "linear":
+        return F.lit(p) * (n - 1)
+    if method == "hazen":
+        return F.least(F.greatest(F.lit(p) * n - F.lit(0.5), F.lit(0.0)), (n - 1).cast("double"))
+    raise ValueError(f"unknown quantile method {method!r}")
+
+
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str]) -> DataFrame:
-    """Per group: ``n`` and each quantile of ``value`` by linear interpolation at ``p * (n - 1)``."""
+                    names: Sequence[str], method: str = "linear") -> DataFrame:
+    """Per group: ``n`` and each quantile of ``value``, interpolating linearly between the two
+    values around the quantile's position (see :func:`_position`)."""
     g = list(groups)
     ranks = value_ranks(df, g, value)
-    pos_cols = []
     aggs = [F.first("n").alias("n")]
     for p, name in zip(probs, names):
-        pos = F.lit(p) * (F.col("n") - 1)
+        pos = _position(p, method)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [_value_at(lo, value).alias(f"_{name}_lo"), _value_at(hi, value).alias(f"_{name}_hi")]
-        pos_cols.append((name, p))
     agg = ranks.groupBy(*g).agg(*aggs)
     out = [*g, "n"]
-    for name, p in pos_cols:
-        pos = F.lit(p) * (F.col("n") - 1)
+    for p, name in zip(probs, names):
+        pos = _position(p, method)
         frac = pos - F.floor(pos)
         lo_v, hi_v = F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double")
         out.append((lo_v + frac * (hi_v - lo_v)).alias(name))
     return agg.select(*out), ranks
 
 
-def box_stats(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def box_stats(df: DataFrame, groups: Sequence[str], value: str, method: str = "linear") -> DataFrame:
     """Box-plot statistics per group: n, quartiles, whiskers at 1.5 IQR and the outlier count.
 
     ``whisker_low`` is the smallest value at least ``q1 - 1.5 * iqr`` and ``whisker_high``
-    the largest at most ``q3 + 1.5 * iqr``; repeated values count separately.
+    the largest at most ``q3 + 1.5 * iqr``; repeated values count separately. ``method``
+    is ``linear`` (position ``p * (n - 1)``) or ``hazen`` (position ``p * n - 0.5``, as
+    plotting libraries draw box plots).
     """
     g = list(groups)
-    q, ranks = exact_quantiles(df, g, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q, ranks = exact_quantiles(df, g, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], method)
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*g, "n", "q1", "median", "q3",
                       (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))

@@ -53,13 +53,14 @@ def categorize_nsn(df: DataFrame, nsn_prefixes: DataFrame, nsn: str = "nsn", out
                          F.coalesce(F.col("_category"), F.lit(default)).alias(out))
 
 
-def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame) -> DataFrame:
+def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame, extra_date_formats: tuple[str, ...] = ()) -> DataFrame:
     """Typed transfer lines: one row per input line, repeats kept.
 
     Null tokens become nulls; the agency is stripped; quantity is a plain number truncated
     toward zero (else 0), value a plain number (else 0.0), DEMIL IC a number or null;
     ship date a valid ISO date or null, with its year; DEMIL code and station type
     default to ``Unknown``; category comes from the stock-number prefix.
+    ``extra_date_formats`` adds accepted ship-date patterns beside ISO dates.
     """
     require_columns(raw, TRANSFER_REQUIRED, "transfers")
     present = set(raw.columns)
@@ -67,7 +68,7 @@ def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame) -> DataFrame:
     def text(c: str):
         return null_tokens(c) if c in present else F.lit(None).cast("string")
 
-    ship_date = to_timestamp_iso(text("ship_date"))
+    ship_date = to_timestamp_iso(text("ship_date"), extra_date_formats)
     typed = raw.select(
         text("state").alias("state"),
         strip(text("agency_name")).alias("agency_name"),

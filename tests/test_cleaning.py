@@ -157,3 +157,18 @@ def test_beats_from_unknown_files_fail(spark):
                                 "source_file string, line_no long, signal array<double>, label double")
     with pytest.raises(Exception, match="unknown split"):
         ingest.label_beats(raw, classes)[0].select(F.col("split")).collect()
+
+
+def test_extra_date_formats(spark, prefixes):
+    schema = ", ".join(f"{c.strip()} string" for c in RAW_TRANSFER_COLUMNS.split(","))
+    raw = spark.createDataFrame([transfer_row(ship_date="01/15/2020"), transfer_row(ship_date="2020-02-03")], schema)
+    got = sorted(r.year for r in ingest.clean_transfers(raw, prefixes, extra_date_formats=("MM/dd/yyyy",)).collect())
+    assert got == [2020, 2020]
+
+
+def test_missing_table_can_give_an_empty_typed_table(spark, tmp_path):
+    from fourfold.sources.raw import RAW_SCHEMAS, read_table
+    df = read_table(spark, str(tmp_path), "transfers", on_error="empty", schema=RAW_SCHEMAS["transfers"])
+    assert df.count() == 0 and "ship_date" in df.columns
+    with pytest.raises(Exception):
+        read_table(spark, str(tmp_path), "transfers").count()

@@ -45,3 +45,11 @@ def test_order_buckets_never_decrease(spark):
     rows = df.select("v", order_bucket(F.col("v")).alias("b")).orderBy("v").collect()
     buckets = [r.b for r in rows]
     assert buckets == sorted(buckets)
+
+
+def test_hazen_quartiles(spark):
+    df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4)], "g string, v double")
+    r = box_stats(df, ["g"], "v", method="hazen").collect()[0]
+    assert (r.q1, r.median, r.q3) == (1.5, 2.5, 3.5)
+    one = box_stats(spark.createDataFrame([("a", 5.0)], "g string, v double"), ["g"], "v", method="hazen").collect()[0]
+    assert (one.q1, one.median, one.q3) == (5.0, 5.0, 5.0)
