@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fourfold.plans.transfer_sql import _WS, _strip, _tok
+from fourfold.plans.transfer_sql import _strip, _tok
 
 CLEAN_RECORDS_CTES = f"""raw_r AS (
   SELECT serial_no, {_tok('description')} AS description, {_tok('medical_specialty')} AS medical_specialty,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fourfold.operators import landmarks, signals, strips
 from fourfold.operators.landmarks import detect, find_peaks, moving_average
