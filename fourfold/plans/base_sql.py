@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from fourfold.plans.transfer_sql import _num, _strip, _tok
+from fourfold.plans.sql_text import sql_number, sql_strip, sql_tokens
 
 BASES_CTES = f"""raw_b AS (
-  SELECT {_tok('geo_point')} AS geo_point, {_tok('geo_shape')} AS geo_shape, objectid_1, objectid,
-         {_tok('component')} AS component, {_tok('site_name')} AS site_name, {_tok('joint_base')} AS joint_base,
-         {_tok('state_terr')} AS state_terr, {_tok('country')} AS country, {_tok('oper_stat')} AS oper_stat,
-         {_tok('perimeter')} AS perimeter, {_tok('area')} AS area, shape_leng, shape_area
+  SELECT {sql_tokens('geo_point')} AS geo_point, {sql_tokens('geo_shape')} AS geo_shape, objectid_1, objectid,
+         {sql_tokens('component')} AS component, {sql_tokens('site_name')} AS site_name, {sql_tokens('joint_base')} AS joint_base,
+         {sql_tokens('state_terr')} AS state_terr, {sql_tokens('country')} AS country, {sql_tokens('oper_stat')} AS oper_stat,
+         {sql_tokens('perimeter')} AS perimeter, {sql_tokens('area')} AS area, shape_leng, shape_area
   FROM bases
 ), typed_b AS (
-  SELECT objectid_1, objectid, {_strip('component')} AS component,
-         COALESCE({_strip('site_name')}, 'Unknown') AS site_name,
-         COALESCE({_strip('joint_base')}, 'Not Joint') AS joint_base,
-         COALESCE({_strip('state_terr')}, 'Unknown') AS state_terr, country,
-         COALESCE({_strip('oper_stat')}, 'Unknown') AS oper_stat,
-         {_num("string_split(geo_point, ',')[1]")} AS lat, {_num("string_split(geo_point, ',')[2]")} AS lon,
-         COALESCE({_num('area')}, 0.0) AS area, COALESCE({_num('perimeter')}, 0.0) AS perimeter,
+  SELECT objectid_1, objectid, {sql_strip('component')} AS component,
+         COALESCE({sql_strip('site_name')}, 'Unknown') AS site_name,
+         COALESCE({sql_strip('joint_base')}, 'Not Joint') AS joint_base,
+         COALESCE({sql_strip('state_terr')}, 'Unknown') AS state_terr, country,
+         COALESCE({sql_strip('oper_stat')}, 'Unknown') AS oper_stat,
+         {sql_number("string_split(geo_point, ',')[1]")} AS lat, {sql_number("string_split(geo_point, ',')[2]")} AS lon,
+         COALESCE({sql_number('area')}, 0.0) AS area, COALESCE({sql_number('perimeter')}, 0.0) AS perimeter,
          CAST(shape_leng AS DOUBLE) AS shape_leng, CAST(shape_area AS DOUBLE) AS shape_area, geo_shape
   FROM raw_b
 ), clean_b AS (SELECT * FROM typed_b WHERE lat IS NOT NULL AND lon IS NOT NULL),

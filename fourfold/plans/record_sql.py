@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from fourfold.plans.transfer_sql import _strip, _tok
+from fourfold.plans.sql_text import sql_strip, sql_tokens
 
 CLEAN_RECORDS_CTES = f"""raw_r AS (
-  SELECT serial_no, {_tok('description')} AS description, {_tok('medical_specialty')} AS medical_specialty,
-         {_tok('sample_name')} AS sample_name, {_tok('transcription')} AS transcription, {_tok('keywords')} AS keywords,
-         {_tok('cleaned_transcription')} AS cleaned_transcription
+  SELECT serial_no, {sql_tokens('description')} AS description, {sql_tokens('medical_specialty')} AS medical_specialty,
+         {sql_tokens('sample_name')} AS sample_name, {sql_tokens('transcription')} AS transcription, {sql_tokens('keywords')} AS keywords,
+         {sql_tokens('cleaned_transcription')} AS cleaned_transcription
   FROM transcriptions
 ), clean_r AS (
-  SELECT serial_no, description, {_strip('medical_specialty')} AS medical_specialty, sample_name, transcription,
-         regexp_replace({_strip("COALESCE(keywords, '')")}, ',+$', '') AS keywords, cleaned_transcription,
+  SELECT serial_no, description, {sql_strip('medical_specialty')} AS medical_specialty, sample_name, transcription,
+         regexp_replace({sql_strip("COALESCE(keywords, '')")}, ',+$', '') AS keywords, cleaned_transcription,
          CAST(COALESCE(length(cleaned_transcription), 0) AS INTEGER) AS transcription_length
   FROM raw_r
 )"""
@@ -31,7 +31,7 @@ CLEAN_RECORDS_SQL = "WITH " + CLEAN_RECORDS_CTES + f""", stats AS (
          unnest(range(0, len(string_split(keywords, ',')))) AS pos
   FROM clean_r
 ), keyword_rows AS (
-  SELECT serial_no, CAST(pos AS INTEGER) AS pos, lower({_strip('entry')}) AS term FROM entries WHERE pos > 0
+  SELECT serial_no, CAST(pos AS INTEGER) AS pos, lower({sql_strip('entry')}) AS term FROM entries WHERE pos > 0
 ), keywords_kept AS (
   SELECT * FROM keyword_rows WHERE length(term) BETWEEN 3 AND 40 AND term NOT IN (SELECT term FROM stop_terms)
 )"""

@@ -5,44 +5,24 @@ Each statement runs over the raw tables registered as views under their own name
 
 from __future__ import annotations
 
-from fourfold.functions.text import NULL_TOKENS
-
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
-# Unicode white space as in Java's (?U)\s, written for RE2.
-_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-
-
-def _tok(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
-
-
-def _strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
-
-
-def _num(expr: str) -> str:
-    s = _strip(expr)
-    return f"CASE WHEN regexp_matches({s}, '{_NUM}') THEN TRY_CAST({s} AS DOUBLE) END"
-
+from fourfold.plans.sql_text import ISO_SQL, sql_number, sql_strip, sql_tokens
 
 CLEAN_TRANSFERS_SQL = f"""
 WITH raw_t AS (
-  SELECT {_tok('state')} AS state, {_tok('agency_name')} AS agency_name, {_tok('nsn')} AS nsn,
-         {_tok('item_name')} AS item_name, {_tok('quantity')} AS quantity, {_tok('ui')} AS ui,
-         {_tok('acquisition_value')} AS acquisition_value, {_tok('demil_code')} AS demil_code,
-         {_tok('demil_ic')} AS demil_ic, {_tok('ship_date')} AS ship_date, {_tok('station_type')} AS station_type
+  SELECT {sql_tokens('state')} AS state, {sql_tokens('agency_name')} AS agency_name, {sql_tokens('nsn')} AS nsn,
+         {sql_tokens('item_name')} AS item_name, {sql_tokens('quantity')} AS quantity, {sql_tokens('ui')} AS ui,
+         {sql_tokens('acquisition_value')} AS acquisition_value, {sql_tokens('demil_code')} AS demil_code,
+         {sql_tokens('demil_ic')} AS demil_ic, {sql_tokens('ship_date')} AS ship_date, {sql_tokens('station_type')} AS station_type
   FROM transfers
 ), typed AS (
-  SELECT state, {_strip('agency_name')} AS agency_name, nsn, item_name,
-         COALESCE(TRY_CAST(trunc({_num('quantity')}) AS BIGINT), 0) AS quantity, ui,
-         COALESCE({_num('acquisition_value')}, 0.0) AS acquisition_value,
-         {_strip("COALESCE(demil_code, 'Unknown')")} AS demil_code,
-         {_num('demil_ic')} AS demil_ic,
-         CASE WHEN regexp_matches({_strip('ship_date')}, '{_ISO}')
-              THEN TRY_CAST({_strip('ship_date')} AS TIMESTAMP) END AS ship_date,
-         {_strip("COALESCE(station_type, 'Unknown')")} AS station_type
+  SELECT state, {sql_strip('agency_name')} AS agency_name, nsn, item_name,
+         COALESCE(TRY_CAST(trunc({sql_number('quantity')}) AS BIGINT), 0) AS quantity, ui,
+         COALESCE({sql_number('acquisition_value')}, 0.0) AS acquisition_value,
+         {sql_strip("COALESCE(demil_code, 'Unknown')")} AS demil_code,
+         {sql_number('demil_ic')} AS demil_ic,
+         CASE WHEN regexp_matches({sql_strip('ship_date')}, '{ISO_SQL}')
+              THEN TRY_CAST({sql_strip('ship_date')} AS TIMESTAMP) END AS ship_date,
+         {sql_strip("COALESCE(station_type, 'Unknown')")} AS station_type
   FROM raw_t
 ), clean AS (
   SELECT t.state, t.agency_name, t.nsn, t.item_name, t.quantity, t.ui, t.acquisition_value, t.demil_code,
