@@ -19,6 +19,11 @@ NULL_TOKENS = (
 # Leading or trailing Unicode white space.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# The characters with the Unicode White_Space property, which (?U)\s matches.
+WHITE_SPACE = ("\t", "\n", "\x0b", "\x0c", "\r", " ", "\x85", "\xa0", "\u1680", "\u2000", "\u2001", "\u2002",
+               "\u2003", "\u2004", "\u2005", "\u2006", "\u2007", "\u2008", "\u2009", "\u200a", "\u2028", "\u2029",
+               "\u202f", "\u205f", "\u3000")
+
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -37,8 +42,15 @@ def null_tokens(c: str | Column, tokens=NULL_TOKENS) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    The regular expression only runs for values that start or end with white space;
+    checking the two edge characters against a set is much cheaper for the rest.
+    """
+    c = _col(c)
+    spaces = list(WHITE_SPACE)
+    edge = F.substring(c, 1, 1).isin(spaces) | F.substring(c, -1, 1).isin(spaces)
+    return F.when(edge, F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
 
 
 def rstrip_commas(c: str | Column) -> Column:
@@ -48,19 +60,26 @@ def rstrip_commas(c: str | Column) -> Column:
 
 def to_number(c: str | Column) -> Column:
     """Stripped plain decimal as double, else null (``inf``, ``1d`` and ``1,000`` are not numbers)."""
-    s = strip(c)
+    return number_of_stripped(strip(c))
+
+
+def number_of_stripped(s: Column) -> Column:
+    """Like :func:`to_number` for text that is already stripped."""
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
 
 
+def timestamp_of_stripped(s: Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """Like :func:`to_timestamp_iso` for text that is already stripped."""
+    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))
+    if not extra_formats:
+        return iso
+    return F.coalesce(iso, *[F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz") for fmt in extra_formats])
+
+
 def to_timestamp_iso(c: str | Column, extra_formats: tuple[str, ...] = ()) -> Column:
     """Valid ISO date or date-time as ``timestamp_ntz``, else null (impossible dates included).
 
     Each value is parsed on its own. ``extra_formats`` (Spark datetime patterns such as
     ``MM/dd/yyyy``) are tried in order for values that are not ISO.
     """
-    s = strip(c)
-    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))
-    if not extra_formats:
-        return iso
-    others = [F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz") for fmt in extra_formats]
-    return F.coalesce(iso, *others)
+    return timestamp_of_stripped(strip(c), extra_formats)

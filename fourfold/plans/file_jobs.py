@@ -28,9 +28,19 @@ PUBLISHED_BEAT_FILES = (
 
 
 def ingest_transfers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Clean the raw transfers and store them as Parquet partitioned by year."""
-    clean = tables.transfers(spark, folder)
-    return files.materialize_parquet(clean, out or new_folder(spark, "transfers"), partition_by=["year"])
+    """Clean the raw transfers and store them as Parquet partitioned by year.
+
+    The raw lines are range-partitioned on the year digits of their ship-date text and a
+    row hash before cleaning: the partitioner samples only raw text, the cleaning runs
+    once and in parallel, and each task then writes few year folders even when one year
+    holds a large share of the lines.
+    """
+    raw = read_table(spark, folder, "transfers")
+    year_text = F.substring(F.regexp_replace(F.col("ship_date"), r"^\s+", ""), 1, 4)
+    clustered = raw.repartitionByRange(year_text, F.xxhash64(*raw.columns))
+    clean = ingest.clean_transfers(clustered, read_table(spark, folder, "nsn_prefixes"))
+    return files.materialize_parquet(clean, out or new_folder(spark, "transfers"), partition_by=["year"],
+                                     cluster=False)
 
 
 def ingest_bases(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.functions.text import null_tokens, rstrip_commas, strip, to_number, to_timestamp_iso
+from fourfold.functions.text import (null_tokens, number_of_stripped, rstrip_commas, strip, timestamp_of_stripped,
+                                     to_number)
 from fourfold.operators.common import lookup
 from fourfold.sources.raw import require_columns
 
@@ -68,22 +69,32 @@ def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame, extra_date_formats:
     def text(c: str):
         return null_tokens(c) if c in present else F.lit(None).cast("string")
 
-    ship_date = to_timestamp_iso(text("ship_date"), extra_date_formats)
-    typed = raw.select(
+    # Each text is stripped once here; the typed columns below read the stripped text,
+    # so no regular expression runs twice per value.
+    stripped = raw.select(
         text("state").alias("state"),
         strip(text("agency_name")).alias("agency_name"),
         text("nsn").alias("nsn"),
         text("item_name").alias("item_name"),
-        F.coalesce(to_number(text("quantity")).try_cast("bigint"), F.lit(0).cast("bigint")).alias("quantity"),
         text("ui").alias("ui"),
-        F.coalesce(to_number(text("acquisition_value")), F.lit(0.0)).alias("acquisition_value"),
+        strip(text("quantity")).alias("_quantity"),
+        strip(text("acquisition_value")).alias("_value"),
         strip(F.coalesce(text("demil_code"), F.lit("Unknown"))).alias("demil_code"),
-        to_number(text("demil_ic")).alias("demil_ic"),
-        ship_date.alias("ship_date"),
-        F.year(ship_date).alias("year"),
+        strip(text("demil_ic")).alias("_demil_ic"),
+        strip(text("ship_date")).alias("_ship_date"),
         strip(F.coalesce(text("station_type"), F.lit("Unknown"))).alias("station_type"),
-        F.substring(text("nsn"), 1, 2).alias("_prefix"),
     )
+    typed = stripped.select(
+        "state", "agency_name", "nsn", "item_name",
+        F.coalesce(number_of_stripped(F.col("_quantity")).try_cast("bigint"), F.lit(0).cast("bigint")).alias("quantity"),
+        "ui",
+        F.coalesce(number_of_stripped(F.col("_value")), F.lit(0.0)).alias("acquisition_value"),
+        "demil_code",
+        number_of_stripped(F.col("_demil_ic")).alias("demil_ic"),
+        timestamp_of_stripped(F.col("_ship_date"), extra_date_formats).alias("ship_date"),
+        "station_type",
+        F.substring(F.col("nsn"), 1, 2).alias("_prefix"),
+    ).withColumn("year", F.year("ship_date"))
     prefixes = nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
     joined = typed.join(lookup(prefixes), "_prefix", "left")
     return joined.select(*[F.col(c) for c in TRANSFER_COLUMNS if c != "category"],
