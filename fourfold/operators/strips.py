@@ -31,7 +31,8 @@ def cut_beats(samples: DataFrame, beat_length: int = 200) -> DataFrame:
              .groupBy("strip_id", "beat_no")
              .agg(F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("_pts"),
                   F.max("pos").alias("_last")))
-    lengths = s.groupBy("strip_id").agg((F.max("pos") + 1).alias("_strip_len"))
+    # Strip lengths come from the beats, a table about beat_length times smaller than the samples.
+    lengths = beats.groupBy("strip_id").agg((F.max("_last") + 1).alias("_strip_len"))
     beats = beats.join(lengths, "strip_id")
     complete = (F.col("beat_no") + 1) * beat_length <= F.col("_strip_len")
     only = (F.col("beat_no") == 0) & (F.col("_strip_len") < beat_length)
