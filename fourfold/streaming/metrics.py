@@ -1,8 +1,9 @@
 """Running metric totals and summaries from a stream of metric events.
 
 Every event counts however late it arrives, so no watermark drops data; exact replays
-are removed by a streaming de-duplication whose state is keyed by the event's content
-and spread over the shuffle partitions (a RocksDB state store keeps it on disk at scale).
+are removed by a streaming de-duplication whose state is keyed by a digest of the
+event's content and spread over the shuffle partitions (a RocksDB state store keeps it
+on disk at scale).
 Results are kept per metric key in update mode.
 """
 
@@ -18,12 +19,22 @@ COUNTER_SCHEMA = "metric_key string, total double"
 SUMMARY_SCHEMA = "metric_key string, count long, sum double, min double, max double, mean double"
 
 
+def event_digest(events: DataFrame):
+    """A 16-byte digest of an event's full content (time to the microsecond, kind, name,
+    labels as sorted entries, value as exact text)."""
+    content = F.to_json(F.struct(F.col("ts").cast("string").alias("t"), F.col("kind").alias("k"),
+                                 F.col("name").alias("n"), F.array_sort(F.map_entries("labels")).alias("l"),
+                                 F.col("value").cast("string").alias("v")))
+    return F.unhex(F.md5(content))
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Events with exact copies removed (labels compared as sorted entries)."""
-    fp = F.to_json(F.array_sort(F.map_entries("labels")))
-    return (events.withColumn("_labels", fp)
-            .dropDuplicates(["ts", "kind", "name", "_labels", "value"])
-            .drop("_labels"))
+    """Events with exact copies removed.
+
+    The streaming de-duplication keys its state by the 16-byte digest of each event
+    instead of the event itself, so the state kept for every distinct event stays small.
+    """
+    return events.withColumn("_digest", event_digest(events)).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def metric_counters(events: DataFrame) -> DataFrame:

@@ -99,3 +99,15 @@ def test_beat_stream_emits_each_beat_once_across_restarts(spark):
     want = sorted((r.strip_id, r.beat_no, r.landmark, r.position, round(r.amplitude, 12)) for r in batch.collect())
     assert got == want
     assert len(got) == len(set(got))
+
+
+def test_digest_keeps_near_identical_events_apart(spark):
+    folder = tempfile.mkdtemp(prefix="events-")
+    rows = [(T0, "counter", "c", [("a", "1")], 1.0),
+            (T0 + dt.timedelta(microseconds=1), "counter", "c", [("a", "1")], 1.0),
+            (T0, "counter", "c", [("a", "1")], None),
+            (T0, "counter", "c", None, 1.0),
+            (T0, "counter", "c", [], 1.0),
+            (T0, "counter", "c", [("a", "1")], 1.0)]
+    write_events(folder, "a", rows)
+    assert metrics.distinct_events(spark.read.parquet(folder)).count() == 5
