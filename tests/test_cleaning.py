@@ -172,3 +172,12 @@ def test_missing_table_can_give_an_empty_typed_table(spark, tmp_path):
     assert df.count() == 0 and "ship_date" in df.columns
     with pytest.raises(Exception):
         read_table(spark, str(tmp_path), "transfers").count()
+
+
+def test_strip_and_tokens_cover_unicode_white_space(spark):
+    from fourfold.functions.text import NULL_TOKENS, null_tokens, strip
+    df = spark.createDataFrame([("　a b ",), (" \u0085x\t",), ("y",), ("'q\\\\",), (None,)], "s string")
+    got = [r[0] for r in df.select(strip("s")).collect()]
+    assert got == ["a b", "x", "y", "'q\\\\", None]
+    toks = spark.createDataFrame([(t,) for t in NULL_TOKENS] + [(" N/A",), ("NA ",)], "s string")
+    assert [r[0] for r in toks.select(null_tokens("s")).collect()] == [None] * len(NULL_TOKENS) + [" N/A", "NA "]
