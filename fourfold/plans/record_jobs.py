@@ -67,10 +67,9 @@ def resource_index(spark: SparkSession, folder: str, k: int = 20, **filters) ->
     return ops.resource_index(specialty_stats(spark, folder, **filters), k)
 
 
-def records_page(spark: SparkSession, folder: str, predicate: Column | None = None,
-                 sort=(("transcription_length", "desc"),), page: int = 0, size: int = 10,
-                 **filters) -> DataFrame:
-    """One page of the record table after a filter and sort (longest records first by default)."""
+def records_page(spark: SparkSession, folder: str, predicate: Column | None = None, sort=(), page: int = 0,
+                 size: int = 10, **filters) -> DataFrame:
+    """One page of the record table after a filter and sort (by serial number when no sort is given)."""
     return ops.records_page(search_transcriptions(spark, folder, **filters), predicate, sort, page, size)
 
 

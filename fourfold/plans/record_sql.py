@@ -105,9 +105,9 @@ GROUP BY q.medical_specialty, q.n, q.q1, q.median, q.q3
 """
 
 RECORDS_PAGE_SQL = CLEAN_RECORDS_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY transcription_length DESC NULLS FIRST, serial_no NULLS FIRST,
-                                        medical_specialty NULLS FIRST, sample_name NULLS FIRST,
-                                        description NULLS FIRST) - 1 AS BIGINT) AS row_pos,
+SELECT CAST(row_number() OVER (ORDER BY serial_no NULLS FIRST, medical_specialty NULLS FIRST,
+                                        sample_name NULLS FIRST, description NULLS FIRST,
+                                        transcription_length NULLS FIRST) - 1 AS BIGINT) AS row_pos,
        serial_no, medical_specialty, sample_name, description, transcription_length
 FROM clean_r QUALIFY row_pos < 10
 """
