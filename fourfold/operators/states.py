@@ -64,10 +64,12 @@ def branch_category_value(t: DataFrame, b: DataFrame, state_codes: DataFrame, se
     pairs = (with_state_code(b, state_codes).where(F.col("component").isNotNull())
              .select("component", "state").distinct()
              .join(states, "state", "left_semi"))
-    per_state = t.where(F.col("state").isNotNull()).groupBy("state", "category").agg(
-        F.sum("acquisition_value").alias("value"))
-    cells = pairs.join(per_state, "state").groupBy("component", "category").agg(F.sum("value").alias("value"))
-    categories = t.agg(F.array_sort(F.collect_set("category")).alias("c")).scalar()
+    # One aggregate of the transfers serves both the cells (rows with a state) and the
+    # category list (every row).
+    per_state = t.groupBy("state", "category").agg(F.sum("acquisition_value").alias("value"))
+    cells = (pairs.join(per_state.where(F.col("state").isNotNull()), "state")
+             .groupBy("component", "category").agg(F.sum("value").alias("value")))
+    categories = per_state.agg(F.array_sort(F.collect_set("category")).alias("c")).scalar()
     grid = pairs.select("component").distinct().select("component", F.explode(categories).alias("category"))
     return (grid.join(cells, ["component", "category"], "left")
             .select("component", "category", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")))
