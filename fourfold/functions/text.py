@@ -35,6 +35,39 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal; characters outside printable ASCII, quotes and
+    backslashes are written as unicode escapes."""
+    body = "".join(ch if 32 <= ord(ch) < 127 and ch not in "'\\" else f"\\u{ord(ch):04x}" for ch in value)
+    return f"'{body}'"
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKENS_SQL = ", ".join(_sql_string(t) for t in NULL_TOKENS)
+_SPACES_SQL = ", ".join(_sql_string(ch) for ch in WHITE_SPACE)
+
+
+def clean_text(name: str, strip_edges: bool = True, default: str | None = None) -> Column:
+    """A raw text column with null tokens as null, then ``default`` for nulls (if given), then
+    stripped (if ``strip_edges``).
+
+    The same rules as :func:`null_tokens` and :func:`strip`, written as one SQL expression:
+    building it takes one call into the JVM instead of one per literal, and the optimizer
+    still evaluates the IN lists as hash-set lookups.
+    """
+    col = _identifier(name)
+    x = f"(CASE WHEN {col} IN ({_TOKENS_SQL}) THEN NULL ELSE {col} END)"
+    if default is not None:
+        x = f"coalesce({x}, {_sql_string(default)})"
+    if strip_edges:
+        x = (f"(CASE WHEN substring({x}, 1, 1) IN ({_SPACES_SQL}) OR substring({x}, -1, 1) IN ({_SPACES_SQL}) "
+             f"THEN regexp_replace({x}, {_sql_string(_EDGE_SPACE)}, '') ELSE {x} END)")
+    return F.expr(x)
+
+
 def null_tokens(c: str | Column, tokens=NULL_TOKENS) -> Column:
     """Null when the value equals a null token exactly, else the value unchanged."""
     c = _col(c)

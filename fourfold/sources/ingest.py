@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.functions.text import (null_tokens, number_of_stripped, rstrip_commas, strip, timestamp_of_stripped,
-                                     to_number)
+from fourfold.functions.text import clean_text, number_of_stripped, rstrip_commas, timestamp_of_stripped, to_number
 from fourfold.operators.common import lookup
 from fourfold.sources.raw import require_columns
 
@@ -32,9 +31,11 @@ RECORD_COLUMNS = ("serial_no", "description", "medical_specialty", "sample_name"
 BEAT_COLUMNS = ("dataset", "split", "source_file", "line_no", "beat_id", "label", "class_name", "signal")
 
 
-def _tokens_to_null(df: DataFrame) -> DataFrame:
-    """Apply the null tokens to every string column."""
-    return df.select(*[null_tokens(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+def _passed_text(df: DataFrame, c: str) -> Column:
+    """A column passed through, with null tokens as null when it is text."""
+    if dict(df.dtypes)[c] == "string":
+        return clean_text(c, strip_edges=False).alias(c)
+    return F.col(c)
 
 
 def _with_optional(df: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -66,23 +67,25 @@ def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame, extra_date_formats:
     require_columns(raw, TRANSFER_REQUIRED, "transfers")
     present = set(raw.columns)
 
-    def text(c: str):
-        return null_tokens(c) if c in present else F.lit(None).cast("string")
+    def text(c: str, strip_edges: bool = False, default: str | None = None):
+        if c not in present:
+            return F.lit(default).cast("string")
+        return clean_text(c, strip_edges, default)
 
-    # Each text is stripped once here; the typed columns below read the stripped text,
-    # so no regular expression runs twice per value.
+    # Each text is cleaned and stripped once here; the typed columns below read the
+    # stripped text, so no regular expression runs twice per value.
     stripped = raw.select(
         text("state").alias("state"),
-        strip(text("agency_name")).alias("agency_name"),
+        text("agency_name", True).alias("agency_name"),
         text("nsn").alias("nsn"),
         text("item_name").alias("item_name"),
         text("ui").alias("ui"),
-        strip(text("quantity")).alias("_quantity"),
-        strip(text("acquisition_value")).alias("_value"),
-        strip(F.coalesce(text("demil_code"), F.lit("Unknown"))).alias("demil_code"),
-        strip(text("demil_ic")).alias("_demil_ic"),
-        strip(text("ship_date")).alias("_ship_date"),
-        strip(F.coalesce(text("station_type"), F.lit("Unknown"))).alias("station_type"),
+        text("quantity", True).alias("_quantity"),
+        text("acquisition_value", True).alias("_value"),
+        text("demil_code", True, "Unknown").alias("demil_code"),
+        text("demil_ic", True).alias("_demil_ic"),
+        text("ship_date", True).alias("_ship_date"),
+        text("station_type", True, "Unknown").alias("station_type"),
     )
     typed = stripped.select(
         "state", "agency_name", "nsn", "item_name",
@@ -105,25 +108,24 @@ def clean_bases(raw: DataFrame) -> DataFrame:
     """Typed installations: the point parsed into ``lat`` and ``lon`` (rows without both
     are dropped), text stripped with defaults, measures as numbers or 0.0."""
     require_columns(raw, BASE_REQUIRED, "bases")
-    b = _tokens_to_null(_with_optional(raw, {
-        "objectid_1": "bigint", "objectid": "bigint", "country": "string", "geo_shape": "string",
-        "shape_leng": "double", "shape_area": "double"}))
-    parts = F.split(F.col("geo_point"), ",")
+    b = _with_optional(raw, {"objectid_1": "bigint", "objectid": "bigint", "country": "string", "geo_shape": "string",
+                             "shape_leng": "double", "shape_area": "double"})
+    parts = F.split(clean_text("geo_point", strip_edges=False), ",")
     b = b.select(
         F.col("objectid_1").try_cast("bigint").alias("objectid_1"), F.col("objectid").try_cast("bigint").alias("objectid"),
-        strip("component").alias("component"),
-        F.coalesce(strip("site_name"), F.lit("Unknown")).alias("site_name"),
-        F.coalesce(strip("joint_base"), F.lit("Not Joint")).alias("joint_base"),
-        F.coalesce(strip("state_terr"), F.lit("Unknown")).alias("state_terr"),
-        "country",
-        F.coalesce(strip("oper_stat"), F.lit("Unknown")).alias("oper_stat"),
+        clean_text("component").alias("component"),
+        F.coalesce(clean_text("site_name"), F.lit("Unknown")).alias("site_name"),
+        F.coalesce(clean_text("joint_base"), F.lit("Not Joint")).alias("joint_base"),
+        F.coalesce(clean_text("state_terr"), F.lit("Unknown")).alias("state_terr"),
+        _passed_text(b, "country"),
+        F.coalesce(clean_text("oper_stat"), F.lit("Unknown")).alias("oper_stat"),
         to_number(F.get(parts, 0)).alias("lat"),
         to_number(F.get(parts, 1)).alias("lon"),
-        F.coalesce(to_number("area"), F.lit(0.0)).alias("area"),
-        F.coalesce(to_number("perimeter"), F.lit(0.0)).alias("perimeter"),
+        F.coalesce(number_of_stripped(clean_text("area")), F.lit(0.0)).alias("area"),
+        F.coalesce(number_of_stripped(clean_text("perimeter")), F.lit(0.0)).alias("perimeter"),
         F.col("shape_leng").try_cast("double").alias("shape_leng"),
         F.col("shape_area").try_cast("double").alias("shape_area"),
-        "geo_shape",
+        _passed_text(b, "geo_shape"),
     )
     return b.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*BASE_COLUMNS)
 
@@ -131,17 +133,18 @@ def clean_bases(raw: DataFrame) -> DataFrame:
 def clean_records(raw: DataFrame) -> DataFrame:
     """Typed transcription records: specialty stripped, keywords tidied, text length derived."""
     require_columns(raw, RECORD_REQUIRED, "transcriptions")
-    r = _tokens_to_null(_with_optional(raw, {
-        "serial_no": "bigint", "description": "string", "sample_name": "string", "transcription": "string"}))
+    r = _with_optional(raw, {"serial_no": "bigint", "description": "string", "sample_name": "string",
+                             "transcription": "string"})
+    cleaned = clean_text("cleaned_transcription", strip_edges=False)
     return r.select(
         F.col("serial_no").cast("bigint").alias("serial_no"),
-        "description",
-        strip("medical_specialty").alias("medical_specialty"),
-        "sample_name",
-        "transcription",
-        rstrip_commas(strip(F.coalesce(F.col("keywords"), F.lit("")))).alias("keywords"),
-        "cleaned_transcription",
-        F.coalesce(F.char_length("cleaned_transcription"), F.lit(0)).cast("int").alias("transcription_length"),
+        _passed_text(r, "description"),
+        clean_text("medical_specialty").alias("medical_specialty"),
+        _passed_text(r, "sample_name"),
+        _passed_text(r, "transcription"),
+        rstrip_commas(clean_text("keywords", default="")).alias("keywords"),
+        cleaned.alias("cleaned_transcription"),
+        F.coalesce(F.char_length(cleaned), F.lit(0)).cast("int").alias("transcription_length"),
     )
 
 
