@@ -48,7 +48,8 @@ def _with_optional(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 def categorize_nsn(df: DataFrame, nsn_prefixes: DataFrame, nsn: str = "nsn", out: str = "category",
                    default: str = "Other") -> DataFrame:
     """Category of the first two characters of the stock number, unstripped; else ``default``."""
-    prefixes = nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
+    prefixes = (nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
+                .dropDuplicates(["_prefix"]))
     keyed = df.withColumn("_prefix", F.substring(F.col(nsn), 1, 2))
     joined = keyed.join(lookup(prefixes), "_prefix", "left")
     return joined.select(*[F.col(c) for c in df.columns],
@@ -98,7 +99,10 @@ def clean_transfers(raw: DataFrame, nsn_prefixes: DataFrame, extra_date_formats:
         "station_type",
         F.substring(F.col("nsn"), 1, 2).alias("_prefix"),
     ).withColumn("year", F.year("ship_date"))
-    prefixes = nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
+    # Distinct prefixes make the lookup provably unique on its key, so Catalyst removes the
+    # join (and the stock-number column from the scan) for views that never use category.
+    prefixes = (nsn_prefixes.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
+                .dropDuplicates(["_prefix"]))
     joined = typed.join(lookup(prefixes), "_prefix", "left")
     return joined.select(*[F.col(c) for c in TRANSFER_COLUMNS if c != "category"],
                          F.coalesce(F.col("_category"), F.lit("Other")).alias("category")).select(*TRANSFER_COLUMNS)
