@@ -98,3 +98,26 @@ FROM b
 BEAT_FILE_LINES_SQL = """
 SELECT source_file AS file_name, COUNT(*) AS found FROM heartbeats GROUP BY source_file
 """
+
+PREPARE_BEATS_SQL = BEATS_SQL + """
+, t AS (
+  SELECT beat_id, signal,
+         CASE WHEN signal IS NULL THEN NULL
+              WHEN greatest(len(signal) - 15, 0) > 5 THEN list_slice(signal, 16, len(signal) - 5)
+              WHEN len(signal) > 15 THEN list_slice(signal, 16, len(signal))
+              ELSE CAST([] AS DOUBLE[]) END AS tr
+  FROM beats
+), n AS (
+  SELECT beat_id, tr,
+         CASE WHEN len(tr) = 0 THEN tr
+              WHEN list_max(tr) - list_min(tr) >= 1e-8
+                THEN list_transform(tr, lambda x: (x - list_min(tr)) / (list_max(tr) - list_min(tr)))
+              ELSE tr END AS nr
+  FROM t
+)
+SELECT beat_id,
+       CASE WHEN len(tr) = 0 THEN tr
+            ELSE list_transform(nr, lambda x, i: (((CASE WHEN i - 1 >= 1 THEN nr[i - 1] ELSE 0 END) + x)
+                                                  + COALESCE(nr[i + 1], 0)) / 3.0) END AS prepared
+FROM n
+"""

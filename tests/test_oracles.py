@@ -79,6 +79,7 @@ CASES = [
     (file_jobs.trimmed_beat_sample, signal_sql.TRIMMED_BEAT_SAMPLE_SQL),
     (signal_jobs.smooth_signals, signal_sql.SMOOTH_SIGNALS_SQL),
     (signal_jobs.normalize_signals, signal_sql.NORMALIZE_SIGNALS_SQL),
+    (signal_jobs.prepare_beats, signal_sql.PREPARE_BEATS_SQL),
     (stream_jobs.stream_metric_counters, metric_sql.STREAM_METRIC_COUNTERS_SQL),
     (stream_jobs.stream_metric_summaries, metric_sql.STREAM_METRIC_SUMMARIES_SQL),
 ]
@@ -89,6 +90,16 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_view_matches_duckdb(spark, sf001, con, job, statement):
     assert_same_rows(job(spark, sf001), con, statement)
+
+
+@pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
+def test_view_matches_duckdb_on_odd_tables(spark, odd, odd_con, job, statement):
+    assert_same_rows(job(spark, odd), odd_con, statement)
