@@ -76,10 +76,16 @@ def branch_category_value(t: DataFrame, b: DataFrame, state_codes: DataFrame, se
 
 
 def yearly_value_overlay(t: DataFrame, selected: DataFrame) -> DataFrame:
-    """Value per year in the selected states, beside the total installations there."""
+    """Value per year in the selected states, beside the total installations there.
+
+    Transfers are summed per (state, year) before the selection is applied, so the semi
+    join sees at most states times years rows.
+    """
     states = selected.select("state")
-    yearly = (t.where(F.col("year").isNotNull()).join(states, "state", "left_semi")
-              .groupBy("year").agg(F.sum("acquisition_value").alias("value")))
+    per_state_year = (t.where(F.col("year").isNotNull() & F.col("state").isNotNull())
+                      .groupBy("state", "year").agg(F.sum("acquisition_value").alias("value")))
+    yearly = (per_state_year.join(states, "state", "left_semi")
+              .groupBy("year").agg(F.sum("value").alias("value")))
     total = selected.agg(F.coalesce(F.sum("base_count"), F.lit(0)).cast("long")).scalar()
     return yearly.select(F.col("year").cast("int"), "value", total.alias("total_bases"))
 
