@@ -181,3 +181,10 @@ def test_strip_and_tokens_cover_unicode_white_space(spark):
     assert got == ["a b", "x", "y", "'q\\\\", None]
     toks = spark.createDataFrame([(t,) for t in NULL_TOKENS] + [(" N/A",), ("NA ",)], "s string")
     assert [r[0] for r in toks.select(null_tokens("s")).collect()] == [None] * len(NULL_TOKENS) + [" N/A", "NA "]
+
+
+def test_categorize_nsn_helper(spark, prefixes):
+    df = spark.createDataFrame([("1005-01",), ("99",), (None,), ("5",)], "nsn string")
+    dup = prefixes.unionByName(prefixes)
+    got = [r.category for r in ingest.categorize_nsn(df, dup).orderBy(F.col("nsn").asc_nulls_first()).collect()]
+    assert got == ["Other", "Weapons & Firearms", "Other", "Other"]
