@@ -60,7 +60,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     cleaning that follows is CPU-bound, so a round-robin repartition lets every core
     share it. Scans of large tables already have enough splits and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits read the table as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
