@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 #: Encoded words and checked token pairs that a task keeps; beyond it starts anew, with equal results.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 150_000
 #: Characters whose words a task holds at a time.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 #: White space of the split rule, as ranges of a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
