@@ -34,16 +34,14 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     located = F.sort_array(F.transform("_windows", lambda x, i: F.struct(x.alias("window"), i.alias("at"))))
     some = F.size(F.array_distinct("_windows")) < F.size("_windows")
     docs = docs.withColumn("_sorted", F.when(some, located))
-    window = F.col("_sorted.window")
-    docs = docs.withColumn("_hashes", window)
-    again = F.filter("_sorted", lambda x, i: F.coalesce(F.get("_hashes", i + 1) == x["window"], F.lit(False))
-                     | F.coalesce(F.get("_hashes", i - 1) == x["window"], F.lit(False)))
+    again = F.filter("_sorted", lambda x, i: F.coalesce(F.get("_sorted", i + 1)["window"] == x["window"], F.lit(False))
+                     | F.coalesce(F.get("_sorted", i - 1)["window"] == x["window"], F.lit(False)))
     docs = docs.withColumn("_at", F.sort_array(F.transform(again, lambda x: x["at"])))
     # Each window covers three words, or as many as there are up to the next repeated window.
     covered = F.transform("_at", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("_at", i + 1) - x, F.lit(3))))
     total = F.aggregate(covered, F.lit(0), lambda n, x: n + x)
     return (docs.withColumn("_repeated", F.coalesce(total, F.lit(0)).cast("long"))
-            .drop("_pairs", "_windows", "_sorted", "_hashes", "_at"))
+            .drop("_pairs", "_windows", "_sorted", "_at"))
 
 
 def _line_passes(line: Column) -> Column:
