@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from fourfold.llm.decontaminate import count_words
-from fourfold.llm.secrets import span_text
+from fourfold.llm.secrets import count_kind, span_text
 from fourfold.llm.words import WordHasher
 from fourfold.sources.workspace import new_folder
 
@@ -144,5 +144,5 @@ def inspect_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of finds of each base kind and all spans."""
     docs = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     base = F.filter("spans", lambda s: s["kind"] != "term")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    counts = [count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     return docs.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))

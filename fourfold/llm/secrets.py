@@ -154,11 +154,15 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of secrets of each base kind and all spans."""
     docs = find_secrets(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"].isin([r.kind for r in BASE_RULES]))
-    counts = [F.size(F.filter("secrets", lambda s, kind=r.kind: s["kind"] == kind)).cast("long").alias(f"n_{r.kind}")
-              for r in BASE_RULES]
+    counts = [count_kind(F.col("secrets"), r.kind).alias(f"n_{r.kind}") for r in BASE_RULES]
     return docs.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"),
                        span_text(F.col("secrets")).alias("spans"))

@@ -1,5 +1,6 @@
 """Shapes are compared with Python's regular expressions; revealing words are planted. All data is made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -55,3 +56,11 @@ def test_all_documents(spark, sf001):
     for r in personal_data.find_personal_data(docs, keep=("doc_id", "text")).collect():
         assert [tuple(s) for s in r.spans if s["kind"] != "term"] == brute(r.text)
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_report(spark, sf0001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    for r in personal_data.inspect_documents(spark, sf0001).collect():
+        want = brute(texts[r.doc_id])
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s[0] == kind for s in want) for kind in personal_data.BASE_KINDS)
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()

@@ -1,5 +1,6 @@
 """Secrets are compared with a direct reading of the rules by Python's regular expressions."""
 
+import hashlib
 import random
 import re
 
@@ -68,3 +69,11 @@ def test_all_documents(spark, sf001):
     assert sum(bool(r.secrets) for r in docs) > 5
     for r in docs:
         assert [tuple(s) for s in r.secrets if s["kind"] in BASE] == brute(r.text)
+
+
+def test_report(spark, sf0001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    for r in secrets.scan_documents(spark, sf0001).collect():
+        want = brute(texts[r.doc_id])
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == kind for s in want) for kind in BASE)
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
