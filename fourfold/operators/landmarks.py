@@ -1,35 +1,18 @@
-"""Heartbeat landmark (P, Q, R, S, T) detection.
-
-The detector is a small NumPy routine applied per beat through an Arrow-batched pandas
-UDF; Spark partitions the beats, so the work spreads over every executor with no
-shuffle. Indices are 0-based; every amplitude is read from the input signal.
-
-Rules, with ``n`` the length and ``span = max - min``:
-
-1. ``span < 0.15`` gives no landmarks.
-2. R is the first global maximum.
-3. Q is the minimum of ``[max(0, R - floor(0.18 n)), R)``, kept if it lies more than
-   ``0.1 * span`` below R. S is the minimum of ``[R + 1, min(n, R + floor(0.18 n)))`` with
-   the same test.
-4. P is sought over ``[0, end)`` with ``end = min(Q or R, floor(0.4 n))`` when ``end > 5``:
-   the tallest peak with distance 3 and prominence ``0.01 * span``; without one, the
-   region's maximum if its index exceeds 1 and it exceeds the region's median by more
-   than ``0.02 * span``.
-5. T is sought in the window-5 moving average from ``start = min(S + 5 or R + floor(0.12 n), n - 1)``
-   when ``n - start > 5``: the tallest peak with distance 5 and prominence ``0.03 * span``;
-   without one, the region's maximum if it exceeds the region's median by more than
-   ``0.05 * span``.
-
-A peak is higher than both neighbours (a plateau gives its middle, rounded down; the
-ends never qualify). Peaks closer than the distance are removed first, tallest first
-(the later index first among equal heights), then peaks below the prominence
-threshold are removed; prominence walks each way to a strictly higher sample or the
-edge and measures the height above the higher of the two minima.
+"""Heartbeat landmarks (P, Q, R, S, T) by searching each wave against the line it rises from.
+
+Beats of equal length are stacked into a matrix and searched together, one array operation at a time:
+
+- The R wave lies where the signal changes fastest: the tallest sample around the stretch with the most
+  slope energy. A beat whose range is under a tenth of the unit amplitude is flat and has no landmarks.
+- Q and S are the feet of the R wave: the nearest sample on either side where the signal stops falling.
+- P is sought before Q and T after S. A straight line joins both ends of that stretch, and the wave's top is
+  the sample that stands highest above the line, if it does so by more than a small share of the beat's range.
+
+Indices are 0-based; every amplitude is read from the input signal with its dropouts filled.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -48,151 +31,78 @@ LANDMARKS = ("P", "Q", "R", "S", "T")
 LANDMARK_SCHEMA = StructType([StructField(f"{m.lower()}_{f}", IntegerType() if f == "idx" else DoubleType())
                               for m in LANDMARKS for f in ("idx", "amp")])
 
-
-def local_maxima(x: np.ndarray) -> np.ndarray:
-    """Indices of samples higher than both neighbours; a flat top gives its middle (rounded down)."""
-    out = []
-    n = len(x)
-    i = 1
-    while i < n - 1:
-        if x[i - 1] < x[i]:
-            ahead = i + 1
-            while ahead < n - 1 and x[ahead] == x[i]:
-                ahead += 1
-            if x[ahead] < x[i]:
-                out.append((i + ahead - 1) // 2)
-                i = ahead
-        i += 1
-    return np.asarray(out, dtype=np.int64)
-
-
-def _apply_distance(x: np.ndarray, peaks: np.ndarray, distance: float) -> np.ndarray:
-    if len(peaks) == 0:
-        return peaks
-    d = math.ceil(distance)
-    keep = np.ones(len(peaks), dtype=bool)
-    # Tallest first; among equal heights the later index goes first.
-    order = np.lexsort((peaks, x[peaks]))[::-1]
-    for j in order:
-        if not keep[j]:
-            continue
-        k = j - 1
-        while k >= 0 and peaks[j] - peaks[k] < d:
-            keep[k] = False
-            k -= 1
-        k = j + 1
-        while k < len(peaks) and peaks[k] - peaks[j] < d:
-            keep[k] = False
-            k += 1
-    return peaks[keep]
-
-
-def prominence(x: np.ndarray, peak: int) -> float:
-    """Height of ``peak`` above the higher of the lowest points on each side before a higher sample."""
-    top = x[peak]
-    i, left_min = peak, top
-    while i >= 0 and x[i] <= top:
-        left_min = min(left_min, x[i])
-        i -= 1
-    i, right_min = peak, top
-    while i < len(x) and x[i] <= top:
-        right_min = min(right_min, x[i])
-        i += 1
-    return float(top - max(left_min, right_min))
-
-
-def find_peaks(x: np.ndarray, distance: float, min_prominence: float) -> np.ndarray:
-    """Peaks after the distance rule and then the prominence rule."""
-    peaks = _apply_distance(x, local_maxima(x), distance)
-    return np.asarray([p for p in peaks if prominence(x, int(p)) >= min_prominence], dtype=np.int64)
-
-
-def moving_average(x: np.ndarray, window: int) -> np.ndarray:
-    """Centred, zero-padded moving average with the input's length, terms added in offset order."""
-    n = len(x)
-    out = np.zeros(n, dtype=np.float64)
-    for d in range(-(window // 2), (window - 1) // 2 + 1):
-        shifted = np.zeros(n, dtype=np.float64)
-        if 0 <= d < n:
-            shifted[: n - d] = x[d:]
-        elif 0 < -d < n:
-            shifted[-d:] = x[: n + d]
-        out = out + shifted
-    return out / float(window)
-
-
-def _tallest(region: np.ndarray, peaks: np.ndarray) -> int:
-    heights = region[peaks]
-    return int(peaks[int(np.argmax(heights))])
-
-
-def detect(signal) -> dict:
-    """Landmark indices and amplitudes of one beat; absent landmarks are ``None``."""
-    out = {f"{m.lower()}_{f}": None for m in LANDMARKS for f in ("idx", "amp")}
-    if signal is None:
-        return out
-    x = np.asarray(signal, dtype=np.float64)
-    n = len(x)
-    if n == 0 or np.isnan(x).any():
-        return out
-    span = float(x.max() - x.min())
-    if span < 0.15:
-        return out
-    found = {}
-    r = int(np.argmax(x))
-    found["R"] = r
-    w18 = int(math.floor(0.18 * n))
-    lo = max(0, r - w18)
-    if r > lo:
-        q = lo + int(np.argmin(x[lo:r]))
-        if x[q] < x[r] - 0.1 * span:
-            found["Q"] = q
-    hi = min(n, r + w18)
-    if hi > r + 1:
-        s = r + 1 + int(np.argmin(x[r + 1:hi]))
-        if x[s] < x[r] - 0.1 * span:
-            found["S"] = s
-    end = min(found.get("Q", r), int(math.floor(0.40 * n)))
-    if end > 5:
-        region = x[:end]
-        peaks = find_peaks(region, 3, 0.01 * span)
-        if len(peaks):
-            found["P"] = _tallest(region, peaks)
-        else:
-            m = int(np.argmax(region))
-            if m > 1 and region[m] - float(np.median(region)) > 0.02 * span:
-                found["P"] = m
-    start = min(found["S"] + 5 if "S" in found else r + int(math.floor(0.12 * n)), n - 1)
-    if n - start > 5:
-        region = moving_average(x, 5)[start:]
-        peaks = find_peaks(region, 5, 0.03 * span)
-        if len(peaks):
-            found["T"] = start + _tallest(region, peaks)
-        else:
-            m = int(np.argmax(region))
-            if region[m] - float(np.median(region)) > 0.05 * span:
-                found["T"] = start + m
-    for m, i in found.items():
-        out[f"{m.lower()}_idx"] = int(i)
-        out[f"{m.lower()}_amp"] = float(x[i])
-    return out
-
-
-def fill_dropouts(values) -> np.ndarray | None:
-    """Replace missing samples by the previous sample (the next one at the start); all missing gives None."""
-    if values is None:
-        return None
-    x = pd.Series(values, dtype="float64")
-    if x.isna().all():
-        return None
-    return x.ffill().bfill().to_numpy()
+#: The smallest range of a beat that isn't flat, and the height of a P or T wave as a share of the range.
+LEAST_RANGE, LEAST_WAVE = 0.1, 0.03
+#: How far the QRS complex, the P wave and the T wave reach from R, as shares of the beat.
+COMPLEX, BEFORE, AFTER = 0.04, 0.35, 0.45
+
+
+def fill_dropouts(beats: np.ndarray) -> np.ndarray:
+    """Each missing sample of a matrix of beats as the one before it (the first present one at the start)."""
+    missing = np.isnan(beats)
+    if not missing.any():
+        return beats
+    place = np.where(missing, -1, np.arange(beats.shape[1]))
+    place = np.maximum.accumulate(place, axis=1)
+    place = np.where(place < 0, np.argmin(missing, axis=1)[:, None], place)
+    return np.take_along_axis(beats, place, axis=1)
+
+
+def _wave(beats: np.ndarray, start: np.ndarray, end: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The sample between ``start`` and ``end`` that stands highest above the line joining them, or -1."""
+    rows, at = np.arange(len(beats)), np.arange(beats.shape[1])
+    low, high = beats[rows, start], beats[rows, end]
+    slope = (high - low) / np.maximum(end - start, 1)
+    above = beats - (low[:, None] + slope[:, None] * (at - start[:, None]))
+    above = np.where((at > start[:, None]) & (at < end[:, None]), above, -np.inf)
+    top = above.argmax(axis=1)
+    return np.where(above[rows, top] > least, top, -1)
+
+
+def find_landmarks(beats: np.ndarray) -> np.ndarray:
+    """Positions of P, Q, R, S and T in each row of a matrix of beats; -1 where a landmark is absent."""
+    m, n = beats.shape
+    if n < 3 or not m:
+        return np.full((m, len(LANDMARKS)), -1)
+    at, width = np.arange(n), max(1, round(COMPLEX * n))
+    span = beats.max(axis=1) - beats.min(axis=1)
+    energy = np.cumsum(np.pad(np.diff(beats, axis=1) ** 2, ((0, 0), (width + 1, width))), axis=1)
+    centre = (energy[:, 2 * width:] - energy[:, :-2 * width]).argmax(axis=1)
+    r = np.where(np.abs(at - centre[:, None]) <= 2 * width, beats, -np.inf).argmax(axis=1)
+    # Where the signal no longer falls, seen from R to the left and to the right; the ends of the beat count too.
+    left = np.pad(beats[:, :-1] >= beats[:, 1:], ((0, 0), (1, 0)), constant_values=True) & (at < r[:, None])
+    right = np.pad(beats[:, 1:] >= beats[:, :-1], ((0, 0), (0, 1)), constant_values=True) & (at > r[:, None])
+    q = np.where(left.any(axis=1), n - 1 - left[:, ::-1].argmax(axis=1), -1)
+    s = np.where(right.any(axis=1), right.argmax(axis=1), -1)
+    least = LEAST_WAVE * span
+    p = np.where(q > 1, _wave(beats, np.maximum(0, r - round(BEFORE * n)), np.maximum(q, 0), least), -1)
+    t = np.where(s >= 0, _wave(beats, np.maximum(s, 0), np.minimum(n - 1, r + round(AFTER * n)), least), -1)
+    found = np.stack([p, q, r, s, t], axis=1)
+    found[~(span >= LEAST_RANGE)] = -1
+    return found
+
+
+def landmarks_of(signals) -> pd.DataFrame:
+    """The landmark columns of a sequence of beats of any lengths; missing and wholly missing beats have none."""
+    out = np.full((len(signals), 2 * len(LANDMARKS)), np.nan)
+    by_length: dict[int, list[int]] = {}
+    arrays = [None if x is None else np.asarray(x, dtype=np.float64) for x in signals]
+    for i, x in enumerate(arrays):
+        if x is not None and len(x) and not np.isnan(x).all():
+            by_length.setdefault(len(x), []).append(i)
+    for rows in by_length.values():
+        beats = fill_dropouts(np.stack([arrays[i] for i in rows]))
+        found = find_landmarks(beats)
+        out[rows, ::2] = np.where(found >= 0, found, np.nan)
+        out[rows, 1::2] = np.where(found >= 0, np.take_along_axis(beats, np.maximum(found, 0), axis=1), np.nan)
+    table = pd.DataFrame(out, columns=LANDMARK_SCHEMA.names)
+    return table.astype({c: "Int32" for c in table.columns[::2]} | {c: "Float64" for c in table.columns[1::2]})
 
 
 @pandas_udf(LANDMARK_SCHEMA)
 def landmarks_udf(signals: pd.Series) -> pd.DataFrame:
     """Landmarks of each signal in an Arrow batch."""
-    return pd.DataFrame([detect(fill_dropouts(s)) for s in signals],
-                        columns=[f"{m.lower()}_{f}" for m in LANDMARKS for f in ("idx", "amp")])
+    return landmarks_of(signals)
 
 
 def landmark_columns(struct_col: str = "_lm") -> list:

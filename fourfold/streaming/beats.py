@@ -3,9 +3,10 @@
 Samples are grouped by ``(strip_id, beat_no)``; each group's state buffers at most one
 beat of samples. Repeated positions are ignored. When all ``beat_length`` positions
 have arrived, the beat's landmarks are emitted and the state keeps only a done marker
-until the event-time timeout, so replayed samples cannot emit the beat again. A first
-beat that never completes (a recording shorter than one beat) is emitted when it
-times out, if it has at least 10 samples. The file sink and the checkpoint make the
+until the event-time timeout, so replayed samples cannot emit the beat again. A beat
+with gaps that was recorded to its end, and a first beat that never completes (a
+recording shorter than one beat), are emitted when they time out, if they have at
+least 10 samples. The file sink and the checkpoint make the
 output exactly-once across restarts.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fourfold.operators.landmarks import LANDMARKS, detect, fill_dropouts
+from fourfold.operators.landmarks import LANDMARKS, landmarks_of
 from fourfold.operators.strips import MIN_BEAT_SAMPLES, POINT_COLUMNS
 from fourfold.streaming.common import event_time, read_parquet_stream
 
@@ -35,12 +36,12 @@ STATE_SCHEMA = "done boolean, positions array<long>, vals array<double>, last_ms
 def _emit(strip_id: int, beat_no: int, positions: np.ndarray, values: np.ndarray) -> pd.DataFrame:
     order = np.argsort(positions, kind="stable")
     positions, values = positions[order], values[order]
-    found = detect(fill_dropouts(values))
+    found = landmarks_of([values]).iloc[0]
     rows = []
     for m in LANDMARKS:
         i = found[f"{m.lower()}_idx"]
-        if i is not None:
-            rows.append((strip_id, beat_no, m, int(positions[i]), found[f"{m.lower()}_amp"]))
+        if not pd.isna(i):
+            rows.append((strip_id, beat_no, m, int(positions[int(i)]), found[f"{m.lower()}_amp"]))
     return pd.DataFrame(rows, columns=list(POINT_COLUMNS))
 
 
@@ -50,7 +51,9 @@ def _beat_state(beat_length: int, delay_ms: int):
         if state.hasTimedOut:
             done, positions, vals, _ = state.get
             state.remove()
-            if not done and beat_no == 0 and positions is not None and len(positions) >= MIN_BEAT_SAMPLES:
+            # As in the batch form, gaps don't matter in a beat that was recorded to its end.
+            ended = bool(positions) and max(positions) + 1 >= (beat_no + 1) * beat_length
+            if not done and (beat_no == 0 or ended) and positions is not None and len(positions) >= MIN_BEAT_SAMPLES:
                 yield _emit(strip_id, beat_no, np.asarray(positions, dtype=np.int64),
                             np.asarray([np.nan if v is None else v for v in vals], dtype=np.float64))
             return
@@ -81,12 +84,11 @@ def _beat_state(beat_length: int, delay_ms: int):
     return step
 
 
-def beat_landmark_stream(samples: DataFrame, beat_length: int = 200, delay: str = "1 hour",
-                         delay_ms: int = 3_600_000) -> DataFrame:
+def beat_landmark_stream(samples: DataFrame, beat_length: int = 200, delay_ms: int = 3_600_000) -> DataFrame:
     """The landmark stream: one row per landmark of each beat once the beat is complete."""
     ts_type = dict(samples.dtypes)["ts"]
     rows = (samples.withColumn("_et", event_time("ts", ts_type))
-            .withWatermark("_et", delay)
+            .withWatermark("_et", f"{delay_ms} milliseconds")
             .withColumn("beat_no", F.floor(F.col("pos") / beat_length).cast("long"))
             .withColumn("_ms", F.unix_millis("_et")))
     return (rows.groupBy("strip_id", "beat_no")

@@ -1,53 +1,47 @@
-"""The peak rules against a brute-force reading of them, on generated signals."""
+"""Landmarks of made-up beats whose waves have known centres."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from fourfold.operators.landmarks import find_peaks
-
-
-def brute_candidates(x):
-    """Samples (or the middle of flat tops) strictly above both neighbours; never the ends."""
-    out, n = [], len(x)
-    i = 1
-    while i < n - 1:
-        j = i
-        while j + 1 < n - 1 and x[j + 1] == x[i]:
-            j += 1
-        if x[i - 1] < x[i] and j + 1 < n and x[j + 1] < x[i]:
-            out.append((i + j) // 2)
-            i = j + 1
-        else:
-            i += 1
-    return out
-
-
-def brute_prominence(x, p):
-    left = p
-    while left - 1 >= 0 and x[left - 1] <= x[p]:
-        left -= 1
-    right = p
-    while right + 1 < len(x) and x[right + 1] <= x[p]:
-        right += 1
-    return x[p] - max(min(x[left:p + 1]), min(x[p:right + 1]))
-
-
-def brute_peaks(x, distance, min_prominence):
-    d = math.ceil(distance)
-    kept = []
-    for p in sorted(brute_candidates(x), key=lambda i: (x[i], i), reverse=True):
-        if all(abs(p - k) >= d for k in kept):
-            kept.append(p)
-    return sorted(p for p in kept if brute_prominence(x, p) >= min_prominence)
-
-
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.integers(0, 6), min_size=0, max_size=40), st.integers(1, 6), st.integers(0, 4))
-def test_find_peaks_matches_brute_force(values, distance, prominence):
-    x = np.asarray(values, dtype=float)
-    assert list(find_peaks(x, distance, prominence)) == brute_peaks(list(x), distance, prominence)
+import pytest
+
+from fourfold.operators.landmarks import fill_dropouts, find_landmarks, landmarks_of
+
+
+def beat(n, r, p=-0.16, t=0.19, scale=1.0, noise=0.0, seed=0):
+    """A beat with its R wave at ``r``, and P and T waves at given distances from it, as shares of ``n``."""
+    x = np.arange(n) / n
+    waves = [(0.12, r + p, 0.03), (-0.1, r - 0.03, 0.012), (1.0, r, 0.012), (-0.15, r + 0.03, 0.012), (0.25, r + t, 0.04)]
+    clean = sum(a * np.exp(-((x - c) ** 2) / (2 * w * w)) for a, c, w in waves)
+    return scale * clean + np.random.default_rng(seed).normal(0, noise, n)
+
+
+@pytest.mark.parametrize("n", [120, 187, 400])
+def test_wave_centres(n):
+    cases = [(r, p, t) for r in (0.3, 0.4, 0.5) for p in (-0.2, -0.14) for t in (0.17, 0.3)]
+    found = find_landmarks(np.stack([beat(n, *c, scale=s) for c in cases for s in (0.3, 1.0)])) / n
+    want = np.array([(r + p, r - 0.035, r, r + 0.035, r + t) for r, p, t in cases for _ in range(2)])
+    assert (np.abs(found - want) < (0.02, 0.02, 0.01, 0.02, 0.02)).all()
+
+
+def test_a_little_noise_moves_r_little():
+    found = find_landmarks(np.stack([beat(200, 0.4, noise=0.01, seed=i) for i in range(50)]))
+    assert (np.abs(found[:, 2] - 80) <= 2).all()
+
+
+def test_beats_without_waves():
+    flat = [None, [], [0.5], [0.5, 0.6], np.zeros(187), np.full(187, np.nan), 0.05 * beat(187, 0.4)]
+    assert landmarks_of(flat).isna().all().all() and len(landmarks_of(flat)) == len(flat)
+    assert landmarks_of([]).empty
+
+
+def test_dropouts_take_the_sample_before():
+    x = np.array([[np.nan, 1.0, np.nan, np.nan, 2.0], [3.0, np.nan, 4.0, 5.0, np.nan]])
+    assert fill_dropouts(x).tolist() == [[1, 1, 1, 1, 2], [3, 3, 4, 5, 5]]
+
+
+def test_lengths_do_not_matter_to_each_other():
+    beats = [beat(187, 0.4), beat(150, 0.3), beat(187, 0.5)]
+    together = landmarks_of(beats)
+    for i, x in enumerate(beats):
+        assert together.iloc[i].equals(landmarks_of([x]).iloc[0])

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fourfold.operators import landmarks, signals, strips
-from fourfold.operators.landmarks import detect, find_peaks, moving_average
 
 BEAT_SCHEMA = "dataset string, split string, beat_id long, label int, class_name string, signal array<double>"
 
@@ -26,7 +26,6 @@ def test_features_example(spark):
 def test_moving_average_examples(spark, x, w, expected):
     got = signals.smooth_signals(beats_of(spark, {1: [float(v) for v in x]}), w).collect()[0].smoothed
     assert got == pytest.approx(expected)
-    assert list(moving_average(np.asarray(x, dtype=float), w)) == pytest.approx(expected)
 
 
 def test_moving_average_matches_numpy_convolution(spark):
@@ -45,7 +44,7 @@ def test_normalize_and_prepare(spark):
     prep = {r.beat_id: r.prepared for r in signals.prepare_beats(beats_of(spark, sig)).collect()}
     assert len(prep[4]) == 167 and prep[1] == [] and prep[3] == []
     x = np.asarray(sig[4][15:-5])
-    expected = moving_average((x - x.min()) / (x.max() - x.min()), 3)
+    expected = np.convolve((x - x.min()) / (x.max() - x.min()), np.ones(3) / 3, mode="same")
     assert prep[4] == pytest.approx(list(expected))
 
 
@@ -103,15 +102,9 @@ def test_exact_split_count_and_stability(spark):
     assert a == b and sum(1 for s in a.values() if s == "train") == int(0.8 * 1237)
 
 
-PEAK_CASE = np.array([0.99, 1.0, 0.0, 0.5, 0.0])
-
-
-def test_distance_rule_comes_before_prominence():
-    assert list(find_peaks(PEAK_CASE, 3, 0.03)) == []
-
-
-def test_plateau_peak_takes_the_middle():
-    assert list(find_peaks(np.array([0.0, 1.0, 1.0, 1.0, 1.0, 0.0]), 1, 0.0)) == [2]
+def detect(x):
+    """The landmark columns of one beat, with None for absent landmarks."""
+    return {k: None if v is pd.NA else v for k, v in landmarks.landmarks_of([x]).iloc[0].items()}
 
 
 def clean_beat(n=200):
