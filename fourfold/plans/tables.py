@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fourfold.sources import ingest
-from fourfold.sources.raw import read_table, spread_small_scan
+from fourfold.sources.raw import read_table
 
 
 def transfers(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_transfers(spread_small_scan(read_table(spark, folder, "transfers")),
+    return ingest.clean_transfers(read_table(spark, folder, "transfers"),
                                   read_table(spark, folder, "nsn_prefixes"))
 
 
 def bases(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_bases(spread_small_scan(read_table(spark, folder, "bases")))
+    return ingest.clean_bases(read_table(spark, folder, "bases"))
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_records(spread_small_scan(read_table(spark, folder, "transcriptions")))
+    return ingest.clean_records(read_table(spark, folder, "transcriptions"))
 
 
 def beats(spark: SparkSession, folder: str) -> DataFrame:
-    kept, _ = ingest.label_beats(spread_small_scan(read_table(spark, folder, "heartbeats")),
+    kept, _ = ingest.label_beats(read_table(spark, folder, "heartbeats"),
                                  read_table(spark, folder, "beat_classes"))
     return kept
 
@@ -36,4 +36,4 @@ def demil_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ecg_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, folder, "ecg_samples"))
+    return read_table(spark, folder, "ecg_samples")

@@ -51,19 +51,3 @@ def read_table(spark: SparkSession, folder: str, name: str, on_error: str = "rai
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by a single task; the per-row
-    cleaning that follows is CPU-bound, so a round-robin repartition lets every core
-    share it. Scans of large tables already have enough splits and are left as they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits read the table as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
