@@ -117,11 +117,15 @@ def signal_summary(spark: SparkSession, folder: str, samples_per_class: int = 50
 
     Per (dataset, split, label): count, mean and deviation waveforms, up to
     ``samples_per_class`` sample beats and the mean features. Beside it, the class
-    correlations and the projection of the sampled beats are stored as JSON too.
+    correlations and the projection of all beats are stored as JSON too.
     Every class row is bounded by the signal width and the sample size.
     """
     # Every part of the summary is another pass over the beats: read them from one stored copy.
-    beats = checkpointed(tables.beats(spark, folder))
+    beats = tables.beats(spark, folder)
+    # The files of the two-class set hold one class each, so its split is drawn anew: both parts get both classes.
+    drawn = signals.resplit_ptbdb(beats).select("beat_id", F.col("split").alias("_drawn"))
+    beats = beats.join(drawn, "beat_id", "left").withColumn("split", F.coalesce("_drawn", "split")).drop("_drawn")
+    beats = checkpointed(beats)
     keys = ["dataset", "split", "label"]
     dist = signals.class_distribution(beats)
     stats = signals.position_stats(beats)
@@ -139,6 +143,5 @@ def signal_summary(spark: SparkSession, folder: str, samples_per_class: int = 50
     base = out or new_folder(spark, "signal-summary")
     classes.write.mode("errorifexists").json(f"{base}/classes")
     signals.class_correlation(beats).write.mode("errorifexists").json(f"{base}/correlation")
-    sampled = beats.join(sample.select("beat_id"), "beat_id", "left_semi")
-    signals.pca_embedding(sampled).write.mode("errorifexists").json(f"{base}/embedding")
+    signals.pca_embedding(beats).write.mode("errorifexists").json(f"{base}/embedding")
     return spark.read.schema(classes.schema).json(f"{base}/classes")
