@@ -18,6 +18,20 @@ def lookup(df: DataFrame) -> DataFrame:
     return df
 
 
+def exact_sum(c: Column | str) -> Column:
+    """The sum of amounts as a double that doesn't depend on the order of the rows.
+
+    Amounts are added as decimals with four places, so equal totals stay equal however the rows are spread.
+    Those that such a decimal can't hold exactly (huge, or with more places) are added as doubles beside them.
+    """
+    value = (F.col(c) if isinstance(c, str) else c).cast("double")
+    exact = value.try_cast("decimal(28,4)")
+    fits = exact.cast("double") == value
+    held = F.sum(F.when(fits, exact)).cast("double")
+    rest = F.sum(F.when(~F.coalesce(fits, F.lit(False)), value))
+    return F.when(held.isNull(), rest).when(rest.isNull(), held).otherwise(held + rest)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based rank.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.bases import with_state_code
-from fourfold.operators.common import isin_or_all, keep_top_groups_small, lookup, scaled_to_max, top_k, where_all
+from fourfold.operators.common import exact_sum, isin_or_all, keep_top_groups_small, lookup, scaled_to_max, top_k, where_all
 
 PROFILE_COLUMNS = ("state", "state_name", "region", "equipment_value", "equipment_count", "n_agencies", "base_count")
 
@@ -23,7 +23,7 @@ def state_profile(t: DataFrame, b: DataFrame, state_codes: DataFrame) -> DataFra
     gives zeros; the name and region come from an exact code match (``Other`` region).
     """
     equipment = (t.where(F.col("state").isNotNull()).groupBy("state")
-                 .agg(F.sum("acquisition_value").alias("equipment_value"),
+                 .agg(exact_sum("acquisition_value").alias("equipment_value"),
                       F.sum("quantity").cast("long").alias("equipment_count"),
                       F.count_distinct("agency_name").cast("long").alias("n_agencies")))
     sites = (with_state_code(b, state_codes).groupBy("state")
@@ -66,7 +66,7 @@ def branch_category_value(t: DataFrame, b: DataFrame, state_codes: DataFrame, se
              .join(states, "state", "left_semi"))
     # One aggregate of the transfers serves both the cells (rows with a state) and the
     # category list (every row).
-    per_state = t.groupBy("state", "category").agg(F.sum("acquisition_value").alias("value"))
+    per_state = t.groupBy("state", "category").agg(exact_sum("acquisition_value").alias("value"))
     cells = (pairs.join(per_state.where(F.col("state").isNotNull()), "state")
              .groupBy("component", "category").agg(F.sum("value").alias("value")))
     categories = per_state.agg(F.array_sort(F.collect_set("category")).alias("c")).scalar()
@@ -83,7 +83,7 @@ def yearly_value_overlay(t: DataFrame, selected: DataFrame) -> DataFrame:
     """
     states = selected.select("state")
     per_state_year = (t.where(F.col("year").isNotNull() & F.col("state").isNotNull())
-                      .groupBy("state", "year").agg(F.sum("acquisition_value").alias("value")))
+                      .groupBy("state", "year").agg(exact_sum("acquisition_value").alias("value")))
     yearly = (per_state_year.join(states, "state", "left_semi")
               .groupBy("year").agg(F.sum("value").alias("value")))
     total = selected.agg(F.coalesce(F.sum("base_count"), F.lit(0)).cast("long")).scalar()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.common import isin_or_all, keep_top_groups_small, lookup, top_k
+from fourfold.operators.common import exact_sum, isin_or_all, keep_top_groups_small, lookup, top_k
 
 DEFAULT_YEAR_RANGE = (1990, 2021)
 
@@ -56,7 +56,7 @@ def state_totals(t: DataFrame, states=None, year_range=None, categories=None) ->
     else:
         value = F.when(pred, F.col("acquisition_value")).otherwise(F.lit(0.0))
         qty = F.when(pred, F.col("quantity")).otherwise(F.lit(0))
-    return t.groupBy("state").agg(F.sum(value).alias("equipment_value"),
+    return t.groupBy("state").agg(exact_sum(value).alias("equipment_value"),
                                   F.sum(qty).cast("long").alias("equipment_count"))
 
 
@@ -79,7 +79,7 @@ def transfer_kpis(t: DataFrame) -> DataFrame:
     """One row: items, value, distinct agencies by name and distinct states; zeros when empty."""
     return t.agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_items"),
-        F.coalesce(F.sum("acquisition_value"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(exact_sum("acquisition_value"), F.lit(0.0)).alias("total_value"),
         F.count_distinct("agency_name").cast("long").alias("n_agencies"),
         F.count_distinct("state").cast("long").alias("n_states"),
     )
@@ -104,7 +104,7 @@ def yoy_growth(t: DataFrame) -> DataFrame:
 
     0 to 0 is dropped and growth from 0 is null; the first year has no row.
     """
-    yearly = t.where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("acquisition_value").alias("value"))
+    yearly = t.where(F.col("year").isNotNull()).groupBy("year").agg(exact_sum("acquisition_value").alias("value"))
     # One row per year: the unpartitioned window sees at most a few hundred rows.
     prev = F.lag("value").over(Window.orderBy("year"))
     g = yearly.withColumn("prev_value", prev).where(F.col("prev_value").isNotNull())
@@ -125,7 +125,7 @@ def top_items(t: DataFrame, k: int = 15) -> DataFrame:
 def top_agencies(t: DataFrame, k: int = 20) -> DataFrame:
     """Agency names by total value; namesakes in different states merge."""
     sums = t.where(F.col("agency_name").isNotNull()).groupBy("agency_name").agg(
-        F.sum("acquisition_value").alias("total_value"))
+        exact_sum("acquisition_value").alias("total_value"))
     return top_k(sums, k, [F.col("total_value").desc(), F.col("agency_name").asc()]).select(
         F.col("rank").cast("int"), "agency_name", "total_value")
 
@@ -133,7 +133,7 @@ def top_agencies(t: DataFrame, k: int = 20) -> DataFrame:
 def avg_value_per_item(t: DataFrame, k: int = 25) -> DataFrame:
     """States by value per unit, over states with a positive total quantity."""
     sums = (t.where(F.col("state").isNotNull()).groupBy("state")
-            .agg(F.sum("acquisition_value").alias("total_value"), F.sum("quantity").cast("long").alias("total_quantity"))
+            .agg(exact_sum("acquisition_value").alias("total_value"), F.sum("quantity").cast("long").alias("total_quantity"))
             .where(F.col("total_quantity") > 0)
             .withColumn("avg_value", F.col("total_value") / F.col("total_quantity").cast("double")))
     return top_k(sums, k, [F.col("avg_value").desc(), F.col("state").asc()]).select(
@@ -170,7 +170,7 @@ def demil_breakdown(t: DataFrame, demil_labels: DataFrame, k: int = 8) -> DataFr
 
     The label is the lookup's label for an exact code, else the code itself.
     """
-    per_code = t.groupBy("category", "demil_code").agg(F.sum("acquisition_value").alias("value"))
+    per_code = t.groupBy("category", "demil_code").agg(exact_sum("acquisition_value").alias("value"))
     kept = keep_top_groups_small(per_code, "category", k, "value")
     labels = demil_labels.select(F.col("code").alias("_code"), F.col("label").alias("_label"))
     labelled = (kept.join(lookup(labels), F.col("demil_code") == F.col("_code"), "left")
@@ -185,7 +185,7 @@ def top_items_per_category(t: DataFrame, k: int = 10) -> DataFrame:
     ``k`` per category in each task before the window's shuffle.
     """
     sums = (t.where(F.col("item_name").isNotNull()).groupBy("category", "item_name")
-            .agg(F.sum("acquisition_value").alias("value"), F.sum("quantity").cast("long").alias("quantity"))
+            .agg(exact_sum("acquisition_value").alias("value"), F.sum("quantity").cast("long").alias("quantity"))
             .where(F.col("value") > 0))
     w = Window.partitionBy("category").orderBy(F.col("value").desc(), F.col("item_name").asc())
     return (sums.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

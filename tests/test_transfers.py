@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import assert_same_rows, duck
 
+from fourfold.operators.common import exact_sum
 from fourfold.plans import transfer_jobs as jobs
 from fourfold.plans import transfer_sql as sql
 
@@ -12,3 +13,16 @@ def test_top_states_in_years_matches_duckdb(spark, sf001):
     df = jobs.top_states_in_years(spark, sf001)
     assert df.columns == ["rank", "state", "equipment_value", "region"]
     assert_same_rows(df, duck(sf001), sql.TOP_STATES_IN_YEARS_SQL)
+
+
+def test_totals_do_not_depend_on_the_order_of_rows(spark):
+    amounts = [0.1, 0.2, 0.3, 1e16, 1e-7, 12.34, 99.99] * 30
+    totals = set()
+    for parts in (1, 3, 7):
+        for rows in (amounts[:3] * 40, amounts[2::-1] * 40):
+            df = spark.createDataFrame([(x,) for x in rows], "v double").repartition(parts)
+            totals.add(df.agg(exact_sum("v")).first()[0])
+    assert totals == {24.0}
+    huge = spark.createDataFrame([(1e30,), (2.5,), (None,)], "v double")
+    assert huge.agg(exact_sum("v")).first()[0] == 1e30 + 2.5
+    assert huge.where("v is null").agg(exact_sum("v")).first()[0] is None
