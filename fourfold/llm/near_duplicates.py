@@ -30,7 +30,7 @@ SHINGLE_WORDS, THRESHOLD = 5, 0.8
 #: Sampled tokens of a set; the first RUNS begin one run each, the others split large buckets.
 SAMPLES, RUNS = 64, 12
 #: Buckets up to this size are compared all with all; larger ones are split so many times at most.
-SMALL, DEPTH = 512, 4
+SMALL, DEPTH = 2048, 4
 #: Samples agree less than the sets by chance: four standard deviations below the threshold still count as candidates.
 CANDIDATE = THRESHOLD - 4 * (THRESHOLD * (1 - THRESHOLD) / SAMPLES) ** 0.5
 #: Texts on each side of an exact comparison.
