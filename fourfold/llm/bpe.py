@@ -25,12 +25,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 #: Encoded words and checked token pairs that a task keeps; beyond it starts anew, with equal results.
-CACHE_ENTRIES = 150_000
+CACHE_ENTRIES = 250_000
 #: Characters whose words a task holds at a time.
 BLOCK_CHARS = 500_000
 #: White space of the split rule, as ranges of a character class.
@@ -228,14 +229,29 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
     yield block
 
 
+#: The last vocabulary sent to the tasks of an application.
+_SENT: list = []
+
+
+def _shared(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """The broadcast vocabulary, the same for every job that uses it.
+
+    Broadcast values stay in a Python worker, so its later tasks find the words that earlier ones have met,
+    and it never holds the words of more than one job beside each other.
+    """
+    context = spark.sparkContext
+    if not _SENT or _SENT[0] != context.applicationId or _SENT[1].tokens != vocabulary.tokens or _SENT[1].merges != vocabulary.merges:
+        _SENT[:] = context.applicationId, vocabulary, context.broadcast({"vocabulary": vocabulary})
+    return _SENT[2]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "ids") -> DataFrame:
     """``docs`` with the packed token ids of the whole text in ``out``.
 
     A null text counts as empty and gives no ids. A column named ``out`` is replaced; all other
     columns stay. Rows are independent: nothing is shuffled, and repeated rows stay repeated.
     """
-    # Broadcast values stay in a Python worker, so its later tasks find the words that earlier ones have met.
-    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+    shared = _shared(docs.sparkSession, vocabulary)
 
     @arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -254,9 +270,11 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out: str =
 
     Bytes that are no valid UTF-8, as when ids are cut inside a character, become U+FFFD.
     """
+    tokens = vocabulary.tokens
+
     @arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary.tokens.__getitem__
+        token = tokens.__getitem__
         for batch in batches:
             yield pa.array([b"".join(map(token, np.frombuffer(x or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
                             for x in batch.to_pylist()], pa.string())
