@@ -49,10 +49,11 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         # The part before @ is as long as it goes, back to the address before at most.
         start = at - _LOCAL.match(text[free:at][::-1]).end()
         domain = _DOMAIN.match(text, at + 1) if start < at else None
+        # No address reaches back over an @ that it doesn't hold.
+        free = domain.end() if domain else at + 1
         if domain:
-            free = domain.end()
             out.append(("email", start, free))
-        at = text.find("@", max(at + 1, free))
+        at = text.find("@", free)
     out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
