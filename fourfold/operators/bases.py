@@ -117,3 +117,25 @@ def branch_panels(b: DataFrame, k: int = 6) -> DataFrame:
 def area_perimeter(b: DataFrame) -> DataFrame:
     """Installations with a positive area and perimeter."""
     return b.where((F.col("area") > 0) & (F.col("perimeter") > 0)).select("site_name", "component", "area", "perimeter")
+
+
+def installation_boundaries(b: DataFrame) -> DataFrame:
+    """One row for each boundary ring of every installation, from its GeoJSON polygon or multi-polygon.
+
+    Copies of an installation count once. Rings keep their points as stored. Null shapes,
+    broken text, other geometry types and rings with a point that lacks a number give no rows.
+    """
+    strict = {"allowNonNumericNumbers": "false"}
+    one = b.select("objectid_1", "site_name", "component", "geo_shape").dropDuplicates(["objectid_1"])
+    kind = F.from_json("geo_shape", "type string", strict)["type"]
+    # A polygon's coordinates are rings of points; a multi-polygon's are a list of those.
+    polygon = F.from_json("geo_shape", "coordinates array<array<array<double>>>", strict)["coordinates"]
+    several = F.from_json("geo_shape", "coordinates array<array<array<array<double>>>>", strict)["coordinates"]
+    shapes = one.select("objectid_1", "site_name", "component",
+                        F.when(kind == "Polygon", F.array(polygon)).when(kind == "MultiPolygon", several).alias("_shapes"))
+    whole = F.forall("_shapes", lambda rings: rings.isNotNull() & F.forall(rings, lambda ring: ring.isNotNull() & F.forall(
+        ring, lambda p: (F.size(p) >= 2) & F.get(p, F.lit(0)).isNotNull() & F.get(p, F.lit(1)).isNotNull())))
+    rings = (shapes.where(whole).select("objectid_1", "site_name", "component", F.posexplode("_shapes").alias("polygon_no", "_rings"))
+             .select("objectid_1", "site_name", "component", "polygon_no", F.posexplode("_rings").alias("ring_no", "_ring")))
+    return rings.select("objectid_1", "site_name", "component", "polygon_no", "ring_no",
+                        F.transform("_ring", lambda p: p[0]).alias("lons"), F.transform("_ring", lambda p: p[1]).alias("lats"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions.text import strip
-from fourfold.operators.common import isin_or_all, keep_top_groups, lookup, top_k, where_all
+from fourfold.operators.common import isin_or_all, keep_top_groups, top_k, where_all
 from fourfold.operators.stats import box_stats
 
 PAGE_COLUMNS = ("serial_no", "medical_specialty", "sample_name", "description", "transcription_length")
@@ -33,25 +33,26 @@ def specialty_stop_terms(r: DataFrame) -> DataFrame:
     """Lower-cased specialty names and their parts longer than 3 characters."""
     names = r.where(F.col("medical_specialty").isNotNull()).select(
         F.lower("medical_specialty").alias("name")).distinct()
-    parts = names.select(F.explode(F.split("name", _SPECIALTY_SEPARATORS)).alias("term")).where(
-        F.char_length("term") > 3)
-    return names.select(F.col("name").alias("term")).union(parts).distinct()
+    parts = F.filter(F.split("name", _SPECIALTY_SEPARATORS), lambda part: F.char_length(part) > 3)
+    return names.select(F.explode(F.concat(F.array("name"), parts)).alias("term")).distinct()
 
 
 def extract_keywords(r: DataFrame, stop_terms: DataFrame | None = None, min_len: int = 3,
-                     max_len: int = 40) -> DataFrame:
+                     max_len: int = 40, keep: Sequence[str] = ("serial_no",)) -> DataFrame:
     """Keyword occurrences per record, skipping the first entry and the specialty terms.
 
     Entries are split on every comma, stripped and lower-cased; lengths outside
-    ``[min_len, max_len]`` are dropped. Repeats are kept.
+    ``[min_len, max_len]`` are dropped. Repeats are kept. Returns the ``keep`` columns of
+    the record, ``pos`` and ``term``. The stop terms, a few for each specialty, are one
+    array that every task tests against, so common terms are never shuffled.
     """
     if stop_terms is None:
         stop_terms = specialty_stop_terms(r)
-    entries = r.select("serial_no", F.posexplode(F.split("keywords", ",")).alias("pos", "entry"))
+    stops = stop_terms.agg(F.collect_set("term")).scalar()
+    entries = r.select(*keep, F.posexplode(F.split("keywords", ",")).alias("pos", "entry"))
     terms = entries.where(F.col("pos") > 0).select(
-        "serial_no", F.col("pos").cast("int"), F.lower(strip("entry")).alias("term"))
-    terms = terms.where(F.char_length("term").between(min_len, max_len))
-    return terms.join(lookup(stop_terms.select("term")), "term", "left_anti").select("serial_no", "pos", "term")
+        *keep, F.col("pos").cast("int"), F.lower(strip("entry")).alias("term"))
+    return terms.where(F.char_length("term").between(min_len, max_len) & ~F.array_contains(stops, F.col("term")))
 
 
 def top_keywords(keywords: DataFrame, k: int = 30) -> DataFrame:
@@ -63,6 +64,46 @@ def top_keywords(keywords: DataFrame, k: int = 30) -> DataFrame:
         F.col("rank").cast("int"), "term", F.col("occurrences").cast("long"))
 
 
+def keyword_network(keywords: DataFrame) -> DataFrame:
+    """Pairs of terms that records have in common, with the number of records of both and of each.
+
+    A record's copies and a term's repeats within it count once. Pairs are made within a
+    record only, so their number follows the lengths of the keyword lists.
+    """
+    records = keywords.groupBy("serial_no").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
+    firsts = records.select("_terms", F.posexplode("_terms").alias("_i", "term_a"))
+    pairs = firsts.select("term_a", F.explode(F.slice("_terms", F.col("_i") + 2, F.size("_terms"))).alias("term_b"))
+    pairs = pairs.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("records"))
+    totals = records.select(F.explode("_terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.join(totals.select(F.col("term").alias("term_a"), F.col("n").alias("records_a")), "term_a")
+            .join(totals.select(F.col("term").alias("term_b"), F.col("n").alias("records_b")), "term_b")
+            .select("term_a", "term_b", "records", "records_a", "records_b"))
+
+
+def specialty_similarity(keywords: DataFrame) -> DataFrame:
+    """Cosine similarity of every two specialties by the number of their records that have each term.
+
+    ``keywords`` has ``medical_specialty``, ``serial_no`` and ``term``. Terms are counted per
+    specialty first; what meets after that is one row for each specialty and term.
+    """
+    weights = (keywords.where(F.col("medical_specialty").isNotNull()).groupBy("medical_specialty", "term")
+               .agg(F.count_distinct("serial_no").cast("double").alias("w")))
+    norms = weights.groupBy("medical_specialty").agg(F.sum(F.col("w") * F.col("w")).alias("norm"))
+    every = norms.agg(F.collect_list(F.struct("medical_specialty", "norm"))).scalar()
+    grid = norms.select(F.col("medical_specialty").alias("specialty_a"), F.col("norm").alias("_a"), F.explode(every).alias("_b"))
+    grid = grid.where(F.col("specialty_a") < F.col("_b.medical_specialty")).select(
+        "specialty_a", F.col("_b.medical_specialty").alias("specialty_b"), "_a", F.col("_b.norm").alias("_b"))
+    holders = weights.groupBy("term").agg(F.array_sort(F.collect_list(F.struct("medical_specialty", "w"))).alias("_held"))
+    firsts = holders.select("_held", F.posexplode("_held").alias("_i", "_x"))
+    shared = firsts.select("_x", F.explode(F.slice("_held", F.col("_i") + 2, F.size("_held"))).alias("_y"))
+    shared = shared.groupBy(F.col("_x.medical_specialty").alias("specialty_a"), F.col("_y.medical_specialty").alias("specialty_b")).agg(
+        F.count(F.lit(1)).alias("shared_terms"), F.sum(F.col("_x.w") * F.col("_y.w")).alias("_dot"))
+    cosine = F.least(F.lit(1.0), F.coalesce(F.col("_dot"), F.lit(0.0)) / (F.sqrt("_a") * F.sqrt("_b")))
+    return grid.join(shared, ["specialty_a", "specialty_b"], "left").select(
+        "specialty_a", "specialty_b", F.coalesce("shared_terms", F.lit(0)).cast("long").alias("shared_terms"),
+        cosine.alias("similarity"))
+
+
 def approx_length_quantiles(r: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of transcription length per specialty (rank error at most ``1 / accuracy``).
 

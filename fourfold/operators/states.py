@@ -57,24 +57,29 @@ def branch_category_value(t: DataFrame, b: DataFrame, state_codes: DataFrame, se
     installation, that state's value in the category, summed. Every category of the
     transfers appears for every component, zeros included.
 
-    Transfers are reduced to one row per (state, category) before they meet the
-    (component, state) pairs, so the join is between two small tables.
+    Transfers are read once and reduced to one row per (state, category); those few rows
+    are one array that each component takes its states from.
     """
-    states = selected.select("state")
     pairs = (with_state_code(b, state_codes).where(F.col("component").isNotNull())
-             .select("component", "state").distinct()
-             .join(states, "state", "left_semi"))
-    # One aggregate of the transfers serves both the cells (rows with a state) and the
-    # category list (every row).
-    per_state = t.groupBy("state", "category").agg(exact_sum("acquisition_value").alias("value"))
-    cells = (pairs.join(per_state.where(F.col("state").isNotNull()), "state")
-             .groupBy("component", "category").agg(F.sum("value").alias("value")))
-    categories = per_state.agg(F.array_sort(F.collect_set("category")).alias("c")).scalar()
-    grid = pairs.select("component").distinct().select("component", F.explode(categories).alias("category"))
-    return (grid.join(cells, ["component", "category"], "left")
+             .select("component", "state").distinct().join(selected.select("state"), "state", "left_semi"))
+    components = pairs.groupBy("component").agg(F.collect_set("state").alias("_states"))
+    per_state = (t.where(F.col("category").isNotNull()).groupBy("state", "category")
+                 .agg(exact_sum("acquisition_value").alias("value")))
+    cells = per_state.agg(F.collect_list(F.struct("state", "category", "value"))).scalar()
+    rows = components.select("component", "_states", F.explode(cells).alias("_c"))
+    here = F.when(F.array_contains("_states", F.col("_c.state")), F.col("_c.value"))
+    return (rows.groupBy("component", F.col("_c.category").alias("category")).agg(exact_sum(here).alias("value"))
             .select("component", "category", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")))
 
 
+def base_states(b: DataFrame, state_codes: DataFrame, regions=None, min_bases: int = 0) -> DataFrame:
+    """The selected states among those with installations, found without the transfers."""
+    regional = lookup(state_codes.select(F.col("code").alias("state"), "region"))
+    counted = with_state_code(b, state_codes).groupBy("state").agg(F.count_distinct("site_name").alias("base_count"))
+    return where_all(counted.join(regional, "state", "left").withColumn("region", F.coalesce("region", F.lit("Other"))),
+                     isin_or_all(F.col("region"), regions), F.col("base_count") >= F.lit(min_bases)).select("state")
+
+
 def yearly_value_overlay(t: DataFrame, selected: DataFrame) -> DataFrame:
     """Value per year in the selected states, beside the total installations there.
 

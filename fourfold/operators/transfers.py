@@ -192,6 +192,19 @@ def top_items_per_category(t: DataFrame, k: int = 10) -> DataFrame:
             .select("category", F.col("rank").cast("int"), "item_name", "value", "quantity"))
 
 
+def agency_inventory(t: DataFrame) -> DataFrame:
+    """What every agency of a state holds: quantity, value and shipping period per item, ranked by value.
+
+    Lines are summed per item first, so an agency's ranking sorts its items, not its lines.
+    """
+    held = (t.where(F.col("state").isNotNull() & F.col("agency_name").isNotNull() & F.col("item_name").isNotNull())
+            .groupBy("state", "agency_name", "category", "item_name")
+            .agg(F.sum("quantity").cast("long").alias("quantity"), exact_sum("acquisition_value").alias("value"),
+                 F.min("ship_date").alias("first_shipped"), F.max("ship_date").alias("last_shipped")))
+    w = Window.partitionBy("state", "agency_name").orderBy(F.col("value").desc(), F.col("category").asc(), F.col("item_name").asc())
+    return held.withColumn("value_rank", F.row_number().over(w).cast("int"))
+
+
 def category_value_tree(top_items_by_category: DataFrame) -> DataFrame:
     """Item leaves plus category subtotals over the retained leaves only; no grand total."""
     r = (top_items_by_category.rollup("category", "item_name")

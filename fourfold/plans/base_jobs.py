@@ -72,3 +72,8 @@ def branch_panels(spark: SparkSession, folder: str, k: int = 6, **filters) -> Da
 def area_perimeter(spark: SparkSession, folder: str, **filters) -> DataFrame:
     """Installations with positive area and perimeter."""
     return ops.area_perimeter(filter_bases(spark, folder, **filters))
+
+
+def installation_boundaries(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """Boundary rings of every installation, ready to be drawn."""
+    return ops.installation_boundaries(filter_bases(spark, folder, **filters))

@@ -32,6 +32,17 @@ def top_keywords(spark: SparkSession, folder: str, k: int = 30, **filters) -> Da
     return ops.top_keywords(extract_keywords(spark, folder, **filters), k)
 
 
+def keyword_network(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """Keywords that appear together in records, and how often."""
+    return ops.keyword_network(extract_keywords(spark, folder, **filters))
+
+
+def specialty_similarity(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """How alike every two specialties are by the keywords of their records."""
+    records = search_transcriptions(spark, folder, **filters)
+    return ops.specialty_similarity(ops.extract_keywords(records, keep=("serial_no", "medical_specialty")))
+
+
 def approx_length_quantiles(spark: SparkSession, folder: str, **filters) -> DataFrame:
     """Approximate quartiles of text length per specialty."""
     return ops.approx_length_quantiles(search_transcriptions(spark, folder, **filters))

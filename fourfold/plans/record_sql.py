@@ -42,6 +42,27 @@ SPECIALTY_STOP_TERMS_SQL = CLEAN_RECORDS_SQL + "\nSELECT term FROM stop_terms"
 
 EXTRACT_KEYWORDS_SQL = CLEAN_RECORDS_SQL + "\nSELECT serial_no, pos, term FROM keywords_kept"
 
+KEYWORD_NETWORK_SQL = CLEAN_RECORDS_SQL + """
+, k AS (SELECT DISTINCT serial_no, term FROM keywords_kept),
+n AS (SELECT term, COUNT(*) AS n FROM k GROUP BY term),
+p AS (SELECT a.term AS term_a, b.term AS term_b, COUNT(*) AS records
+      FROM k a JOIN k b ON a.serial_no = b.serial_no AND a.term < b.term GROUP BY ALL)
+SELECT term_a, term_b, records, x.n AS records_a, y.n AS records_b
+FROM p JOIN n x ON x.term = term_a JOIN n y ON y.term = term_b
+"""
+
+SPECIALTY_SIMILARITY_SQL = CLEAN_RECORDS_SQL + """
+, s AS (SELECT DISTINCT serial_no, medical_specialty FROM clean_r WHERE medical_specialty IS NOT NULL),
+w AS (SELECT medical_specialty AS s, term, COUNT(DISTINCT serial_no) AS w
+      FROM keywords_kept JOIN s USING (serial_no) GROUP BY ALL),
+n AS (SELECT s, SUM(w * w) AS n FROM w GROUP BY s),
+d AS (SELECT a.s AS a, b.s AS b, COUNT(*) AS shared, SUM(a.w * b.w) AS dot
+      FROM w a JOIN w b ON a.term = b.term AND a.s < b.s GROUP BY ALL)
+SELECT x.s AS specialty_a, y.s AS specialty_b, COALESCE(shared, 0) AS shared_terms,
+       COALESCE(dot, 0) / sqrt(x.n::DOUBLE * y.n) AS similarity
+FROM n x JOIN n y ON x.s < y.s LEFT JOIN d ON d.a = x.s AND d.b = y.s
+"""
+
 TOP_KEYWORDS_SQL = CLEAN_RECORDS_SQL + """
 , counts AS (SELECT term, COUNT(*) AS occurrences, MIN(struct_pack(s := serial_no, p := pos)) AS first_seen
              FROM keywords_kept GROUP BY term)

@@ -26,9 +26,9 @@ def agency_reach(spark: SparkSession, folder: str, regions=None, min_bases: int
 
 def branch_category_value(spark: SparkSession, folder: str, regions=None, min_bases: int = 0) -> DataFrame:
     """Value by category for each component over the selected states where it is present."""
-    return ops.branch_category_value(tables.transfers(spark, folder), tables.bases(spark, folder),
-                                     tables.state_codes(spark, folder),
-                                     filter_state_profile(spark, folder, regions, min_bases))
+    bases, codes = tables.bases(spark, folder), tables.state_codes(spark, folder)
+    return ops.branch_category_value(tables.transfers(spark, folder), bases, codes,
+                                     ops.base_states(bases, codes, regions, min_bases))
 
 
 def yearly_value_overlay(spark: SparkSession, folder: str, regions=None, min_bases: int = 0) -> DataFrame:

@@ -87,6 +87,11 @@ def top_items_per_category(spark: SparkSession, folder: str, k: int = 10, **filt
     return ops.top_items_per_category(_selected(spark, folder, **filters), k)
 
 
+def agency_inventory(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """The equipment that every agency holds, most valuable items first."""
+    return ops.agency_inventory(_selected(spark, folder, **filters))
+
+
 def category_value_tree(spark: SparkSession, folder: str, k: int = 10, **filters) -> DataFrame:
     """Top items per category with category subtotals over those items."""
     return ops.category_value_tree(top_items_per_category(spark, folder, k, **filters))

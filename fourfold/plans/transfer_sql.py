@@ -98,6 +98,15 @@ SELECT CAST(row_number() OVER (ORDER BY total_value DESC, agency_name) AS INTEGE
 FROM s QUALIFY rank <= 20
 """
 
+AGENCY_INVENTORY_SQL = CLEAN_TRANSFERS_SQL + """
+, s AS (SELECT state, agency_name, category, item_name, CAST(SUM(quantity) AS BIGINT) AS quantity,
+               CAST(SUM(CAST(acquisition_value AS DECIMAL(28, 4))) AS DOUBLE) AS value,
+               MIN(ship_date) AS first_shipped, MAX(ship_date) AS last_shipped
+        FROM clean WHERE state IS NOT NULL AND agency_name IS NOT NULL AND item_name IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY state, agency_name ORDER BY value DESC, category, item_name) AS INTEGER) AS value_rank
+FROM s
+"""
+
 AVG_VALUE_PER_ITEM_SQL = CLEAN_TRANSFERS_SQL + """
 , s AS (SELECT state, SUM(acquisition_value) AS total_value, CAST(SUM(quantity) AS BIGINT) AS total_quantity
         FROM clean WHERE state IS NOT NULL GROUP BY state HAVING SUM(quantity) > 0)

@@ -183,8 +183,11 @@ def label_beats(raw: DataFrame, beat_classes: DataFrame) -> tuple[DataFrame, Dat
     files = raw.select("source_file").distinct()
     files = files.select(
         "source_file", (F.row_number().over(Window.orderBy("source_file")).cast("bigint") - 1).alias("_file_rank"))
+    # Grouped once more the list is provably unique: views without beat_id then lose this join, and the one below.
+    files = files.groupBy("source_file").agg(F.min("_file_rank").alias("_file_rank"))
     classes = beat_classes.select("dataset", F.col("label").cast("int").alias("label"), "class_name")
-    beats = (kept.join(lookup(files), "source_file")
+    classes = classes.dropDuplicates(["dataset", "label"])
+    beats = (kept.join(lookup(files), "source_file", "left")
              .join(lookup(classes), ["dataset", "label"], "left")
              .select("dataset", "split", "source_file", "line_no",
                      (F.shiftleft(F.col("_file_rank"), 32) + F.col("line_no")).alias("beat_id"),

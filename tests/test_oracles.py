@@ -26,6 +26,7 @@ CASES = [
     (transfer_jobs.demil_breakdown, transfer_sql.DEMIL_BREAKDOWN_SQL),
     (transfer_jobs.top_items_per_category, transfer_sql.TOP_ITEMS_PER_CATEGORY_SQL),
     (transfer_jobs.category_value_tree, transfer_sql.CATEGORY_VALUE_TREE_SQL),
+    (transfer_jobs.agency_inventory, transfer_sql.AGENCY_INVENTORY_SQL),
     (file_jobs.ingest_bases, base_sql.INGEST_BASES_SQL),
     (base_jobs.filter_bases, base_sql.INGEST_BASES_SQL),
     (file_jobs.export_filtered_bases, base_sql.INGEST_BASES_SQL),
@@ -61,6 +62,8 @@ CASES = [
     (record_jobs.specialty_stop_terms, record_sql.SPECIALTY_STOP_TERMS_SQL),
     (record_jobs.extract_keywords, record_sql.EXTRACT_KEYWORDS_SQL),
     (record_jobs.top_keywords, record_sql.TOP_KEYWORDS_SQL),
+    (record_jobs.keyword_network, record_sql.KEYWORD_NETWORK_SQL),
+    (record_jobs.specialty_similarity, record_sql.SPECIALTY_SIMILARITY_SQL),
     (record_jobs.lookup_transcription, record_sql.LOOKUP_TRANSCRIPTION_SQL),
     (record_jobs.specialty_stats, record_sql.SPECIALTY_STATS_SQL),
     (record_jobs.length_box_stats, record_sql.LENGTH_BOX_STATS_SQL),

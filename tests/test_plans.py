@@ -70,3 +70,14 @@ def test_views_of_empty_input_keep_their_schema(spark, sf001):
         assert df.columns == columns and df.count() == 0
     bounds = ops.year_bounds(empty).collect()[0]
     assert (bounds.min_year, bounds.max_year) == (1990, 2021)
+
+
+def test_component_values_read_transfers_once(spark, sf001):
+    for job in (state_jobs.branch_category_value, state_jobs.branch_category_matrix):
+        scans = [line for line in plan_of(job(spark, sf001)).splitlines() if "transfers.parquet" in line and "Scan" in line]
+        assert len(scans) == 1
+
+
+def test_beat_views_without_ids_do_not_join_the_file_list(spark, sf001):
+    plan = plan_of(signal_jobs.class_distribution(spark, sf001).select("dataset", "n"))
+    assert "_file_rank" not in plan
