@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -102,28 +101,24 @@ class Encoder:
             del self.ids[text.encode()]
         self.tokens = vocabulary.tokens
         self.lengths = [len(t) for t in vocabulary.tokens]
+        self.codes = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
         self.openings = {t[:n] for t in self.ids for n in range(len(t) + 1)}
-        self.states: dict[bytes, int] = {b"": 0}
-        self.names = [b""]
-        self.steps: dict[int, tuple[int, list[int]]] = {}
+        # A state is the longest end of what was read that opens some token. Its row leads from a byte to the next row.
+        self.rows: dict[bytes, dict] = {b"": {}}
         self.edges: tuple[dict, dict] = ({}, {})
-        self.beside: dict[int, bool] = {}
+        # For each token, whether it may stand behind another.
+        self.behind: dict[int, dict[int, bool]] = {}
+        self.n_checked = 0
         self.known: dict[str, bytes] = {}
-        self.packed: dict[bytes, bytes] = {}
 
-    def step(self, state: int, byte: int) -> tuple[int, list[int]]:
-        """The state after one more byte, and the tokens that end there, longest first.
-
-        A state stands for the longest end of what was read that opens some token. States are made as they are met.
-        """
-        tail = self.names[state] + bytes((byte,))
+    def step(self, name: bytes, byte: int) -> tuple[dict, bytes, list[tuple[int, int, dict[int, bool]]]]:
+        """The row and name of the state after one more byte, and the tokens that end there, longest first."""
+        tail = name + bytes((byte,))
         while tail not in self.openings:
             tail = tail[1:]
-        if tail not in self.states:
-            self.states[tail] = len(self.names)
-            self.names.append(tail)
         ending = [self.ids[tail[n:]] for n in range(len(tail)) if tail[n:] in self.ids]
-        found = self.steps[state << 8 | byte] = self.states[tail], ending
+        found = self.rows[name][byte] = (self.rows.setdefault(tail, {}), tail,
+                                         [(self.lengths[t], t, self.behind.setdefault(t, {})) for t in ending])
         return found
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
@@ -160,46 +155,61 @@ class Encoder:
             else:
                 j += 1
 
-    def walk(self, words: list[bytes]) -> None:
+    def walk(self, words: set[str]) -> None:
         """Encode distinct words by a depth-first walk of their trie."""
-        steps, beside, lengths = self.steps, self.beside, self.lengths
+        known, tokens, lengths, codes = self.known, self.tokens, self.lengths, self.codes
         last: list[int] = []  # the last token of each prefix of the word before
-        states = [0]
+        states = [(self.rows[b""], b"")]
         before = b""
-        for word in sorted(words):
-            end = len(os.path.commonprefix((before, word)))
+        for name in sorted(words):  # in the order of their bytes too
+            word = name.encode()
+            end = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                end += 1
             del last[end:], states[end + 1:]
-            state = states[-1]
+            row, tail = states[-1]
             for byte in word[end:]:
                 end += 1
-                state, ending = steps.get(state << 8 | byte) or self.step(state, byte)
-                states.append(state)
-                for token in ending:
-                    start = end - lengths[token]
-                    if not start:
+                row, tail, ending = row.get(byte) or self.step(tail, byte)
+                states.append((row, tail))
+                for length, token, behind in ending:
+                    if length == end:
                         break
-                    pair = last[start - 1] << 32 | token
-                    fits = beside.get(pair)
+                    left = last[-length]
+                    fits = behind.get(left)
                     if fits is None:
-                        fits = beside[pair] = self.may_follow(self.tokens[last[start - 1]], self.tokens[token])
+                        fits = behind[left] = self.may_follow(tokens[left], tokens[token])
+                        self.n_checked += 1
                     if fits:
                         break
                 last.append(token)
             out = []
             while end:
-                out.append(last[end - 1])
-                end -= lengths[last[end - 1]]
-            self.packed[word] = struct.pack(f"<{len(out)}I", *out[::-1])
+                token = last[end - 1]
+                out.append(codes[token])
+                end -= lengths[token]
+            out.reverse()
+            known[name] = b"".join(out)
             before = word
 
     def learn(self, chunks: set[str]) -> None:
         """Encode the chunks that are not yet known."""
-        if len(self.known) + len(chunks) > CACHE_ENTRIES:
-            self.known, self.packed, self.beside = {}, {}, {}
-        new = [(c, [w.encode() for w in self.words.findall(c)]) for c in chunks if c not in self.known]
-        self.walk(list({w for _, words in new for w in words if w not in self.packed}))
-        for chunk, words in new:
-            self.known[chunk] = b"".join([self.packed[w] for w in words])
+        new = [c for c in chunks if c not in self.known]
+        if len(self.known) + len(new) > CACHE_ENTRIES:
+            # Those in use now are mostly common ones.
+            self.known = {c: self.known[c] for c in chunks if c in self.known}
+        if self.n_checked > CACHE_ENTRIES:
+            for behind in self.behind.values():
+                behind.clear()
+            self.n_checked = 0
+        known = self.known
+        # Letters alone, with a space before them or not, are one word.
+        cut = {c: self.words.findall(c) for c in new if not (c.isalpha() or c[0] == " " and c[1:].isalpha())}
+        self.walk({c for c in new if c not in cut} | {w for words in cut.values() for w in words if w not in known})
+        for chunk, words in cut.items():
+            known[chunk] = b"".join([known[w] for w in words])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text; texts of special tokens inside a text become those tokens."""
