@@ -51,6 +51,23 @@ def test_revealing_words(spark):
     assert "zorblax" not in clean[1] and "[email]" in clean[1] and clean[400] is None and clean[10] == rows[6][1]
 
 
+def test_revealing_words_far_from_the_entity(spark):
+    # Made-up people: the title stands far from the address, and twice.
+    far = " ".join(["and of the"] * 5)
+    rows = [(i, f"a{i} b{i} zorblax c{i} d{i} {far} jo@example.org {far} e{i} f{i} zorblax g{i}") for i in range(6)]
+    rows += [(10 + i, f"the and of number{i} the") for i in range(300)] + [(400, "h zorblaxes i")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:6]:
+        assert got[i][1:] == [("term", m.start(), m.end()) for m in re.finditer("zorblax", text)]
+    assert not any(got[i] for i, _ in rows[6:])
+
+
+def test_an_entity_of_all_documents_is_given_away_by_no_word(spark):
+    rows = [(i, f"a{i} b{i} c{i} word{i % 9} d{i} e{i} f{i} jo@example.org") for i in range(60)]  # made up
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 60 and all([s["kind"] for s in r.spans] == ["email"] for r in got)
+
+
 def test_all_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     for r in personal_data.find_personal_data(docs, keep=("doc_id", "text")).collect():
