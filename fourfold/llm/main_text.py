@@ -3,8 +3,9 @@
 The pages of a host are merged into one style tree. For each branch (an element with its class, below its
 parents) it tells how much the content differs between pages, as the entropy of the branch's texts over the
 pages of the site. Menus, notices and adverts repeat, so their branches have little entropy and are removed
-from every page; so is what the markup itself declares as a menu, footer, form, comment section and the like.
-Where a page marks its article, only branches inside it can be main text.
+from every page, and so is a single text that stands in its branch on most pages, inside articles too. What the
+markup itself declares as a menu, footer, form, comment section and the like goes as well. Where a page marks its
+article, only branches inside it can be main text.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-#: Branches below this share of the greatest possible entropy are removed; fewer pages than this tell nothing.
-LEAST_ENTROPY, LEAST_PAGES = 0.35, 10
+from fourfold.sources.workspace import checkpointed
+
+#: Branches and texts below this share of the greatest possible entropy are removed.
+LEAST_ENTROPY = 0.35
+#: A marked article is likely to be main text: its branches count as if so many further pages said something else there.
+MARKED_PAGES = 1
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -119,43 +124,69 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], str]]:
     return out
 
 
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(hashlib.md5("\n".join(texts).encode()).digest()[:8], "big", signed=True)
+
+
+def _text_key(branch: str, text: str) -> str:
+    return f"{branch}\n{_digest([text])}"
+
+
 def style_trees(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """``host`` and ``repeated``, the branches of its style tree whose content hardly differs between pages.
+    """``host`` and ``repeated``: the branches of its style tree whose content hardly differs between pages, and
+    the single texts that most pages have in a branch, as branch and digest.
 
     Texts are counted by host, branch and content before anything is brought together, so a host with most of
-    the pages is spread over many tasks.
+    the pages is spread over many tasks. Pages with the same article count as one.
     """
-    kind = pa.list_(pa.struct([("branch", pa.string()), ("content", pa.string())]))
+    kind = pa.struct([("page", pa.int64()), ("found", pa.list_(pa.struct([("branch", pa.string()), ("content", pa.int64()), ("whole", pa.bool_())])))])
 
-    @arrow_udf("array<struct<branch:string,content:string>>")
+    @arrow_udf("struct<page:bigint,found:array<struct<branch:string,content:bigint,whole:boolean>>>")
     def branches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             out = []
             for p in batch.to_pylist():
+                blocks = page_blocks(p or "")
                 texts: dict[str, list[str]] = {}
-                for _, above, text in page_blocks(p or ""):
+                for _, above, text in blocks:
                     for branch in above:
                         texts.setdefault(branch, []).append(text)
-                out.append([{"branch": b, "content": hashlib.md5("\n".join(t).encode()).hexdigest()} for b, t in texts.items()])
+                single = {(above[-1], text) for _, above, text in blocks if above}
+                said = [text for part, _, text in blocks if part in ("article", "main")] or [text for *_, text in blocks]
+                out.append({"page": _digest(said), "found": [{"branch": b, "content": _digest(t), "whole": True} for b, t in texts.items()]
+                            + [{"branch": b, "content": _digest([t]), "whole": False} for b, t in single]})
             yield pa.array(out, kind)
 
-    seen = pages.select(F.col(f"`{host}`").alias("host"), F.inline(branches(F.col(f"`{page}`"))))
-    same = seen.groupBy("host", "branch", "content").agg(F.count(F.lit(1)).alias("n"))
-    total = same.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("alike"))
-    entropy = 1 - F.col("alike") / (F.col("pages") * F.log("pages"))
-    low = total.where(F.col("pages") >= LEAST_PAGES).where(entropy < LEAST_ENTROPY)
+    seen = pages.select(F.col(f"`{host}`").alias("host"), branches(F.col(f"`{page}`")).alias("tree")).select("host", "tree.page", F.inline("tree.found"))
+    same = seen.groupBy("host", "branch", "content", "whole").agg(F.count_distinct("page").alias("n"))
+    same = checkpointed(same.where(F.col("whole") | (F.col("n") > 1)))
+    total = same.where("whole").groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("alike"))
+    pages_told = F.col("pages") + F.when(F.col("branch").rlike(r"/(article|main)(?![a-z0-9])"), MARKED_PAGES).otherwise(0)
+    total = total.where("pages > 1").withColumn("most", pages_told * F.log(pages_told))
+    low = total.where(1 - F.col("alike") / F.col("most") < LEAST_ENTROPY).select("host", "branch")
+    # The entropy that the branch would have if all its other texts differed.
+    often = same.where(~F.col("whole")).join(total, ["host", "branch"]).where(1 - F.col("n") * F.log("n") / F.col("most") < LEAST_ENTROPY)
+    low = low.unionByName(often.select("host", F.concat_ws("\n", "branch", F.col("content").cast("string")).alias("branch")))
     return low.groupBy("host").agg(F.collect_set("branch").alias("repeated"))
 
 
 def keep_main(blocks: list[tuple[str, tuple[str, ...], str]], repeated: set[str]) -> list[str]:
-    """The texts of the blocks that are main text."""
-    for inside in (("article",), ("main",), ("",)):
-        # Of a marked article only named branches can go: its plain paragraphs and headings are what it says.
-        marked = inside != ("",)
-        some = [(above, text) for part, above, text in blocks if part in inside]
+    """The texts of the blocks that are main text.
+
+    A heading that many pages share stays where the text below it does.
+    """
+    for inside in ("article", "main", ""):
+        some = [(above, text) for part, above, text in blocks if part == inside]
         if some:
-            return [text for above, text in some
-                    if not any(b in repeated and (not marked or "." in b.rpartition("/")[2] and not b.rpartition("/")[2].startswith(inside)) for b in above)]
+            out, kept = [], False
+            for above, text in reversed(some):
+                own = above[-1:]
+                heading = bool(own) and own[0].rpartition("/")[2].partition(".")[0] in _HEADINGS
+                again = bool(own) and (own[0] in repeated or _text_key(own[0], text) in repeated)
+                kept = not any(b in repeated for b in above[:-1]) and (not again or heading and kept)
+                if kept:
+                    out.append(text)
+            return out[::-1]
     return []
 
 

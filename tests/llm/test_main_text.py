@@ -36,6 +36,20 @@ def test_style_tree_removes_what_repeats(spark):
     assert text[100] == "Our shop since 1\nStory 1 tells 1\nMore from 1"
 
 
+def test_repeated_parts_of_articles(spark):
+    # Made-up pages: a notice without a class, a sign-up line among the paragraphs, and a heading that all recipes share.
+    page = ("<article><h1>Dish {i}</h1><div>Join our club today</div><p>Story {i}</p><p>Get our letter</p><h2>Steps</h2><p>Stir {i} times</p>"
+            "<h3>Club</h3><div><p>Members pay less</p></div></article>")
+    hosts = [("small", 5), ("large", 40), ("one", 1)]
+    rows = [(f"http://{host}.org/{i}", page.format(i=i)) for host, n in hosts for i in range(n)]
+    rows += [(f"http://copies.org/{i}", "<p>Menu {i}</p>" + page.format(i=0)) for i in range(20)]
+    text = {r.url: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for host, n in hosts[:2]:
+        assert all(text[f"http://{host}.org/{i}"] == f"Dish {i}\nStory {i}\nSteps\nStir {i} times" for i in range(n))
+    whole = "Dish 0\nJoin our club today\nStory 0\nGet our letter\nSteps\nStir 0 times\nClub\nMembers pay less"
+    assert text["http://one.org/0"] == whole and all(text[f"http://copies.org/{i}"] == whole for i in range(20))
+
+
 class Article(HTMLParser):
     """Blocks of the article element, for pages whose articles hold headings and paragraphs only."""
 
