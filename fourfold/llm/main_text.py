@@ -109,7 +109,9 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], str]]:
         names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(found[3])))) if found[3] else ""
         _, branch, part, unseen = stack[-1]
         words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
-        if name in _AROUND or words & _AROUND_NAMES or name == "header" and part not in ("article", "main"):
+        # Class names of the whole page, or of its article, tell what else is there: "has-comments", "content-sidebar".
+        holds_all = name in ("html", "body", "main") or name == "article" and all(s[0] != "article" for s in stack)
+        if name in _AROUND or words & _AROUND_NAMES and not holds_all or name == "header" and part not in ("article", "main"):
             part = "around"
         elif name == "header":
             part = "article header"

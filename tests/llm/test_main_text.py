@@ -19,6 +19,15 @@ def test_parts_around_the_article():
     assert text_of(page) == "Title & more\nFirst bold line two\nSecond part\none\ntwo\na\nb"
 
 
+def test_class_names_of_the_whole_page():
+    page = """<html class="no-banner"><body class="single content-sidebar"><div class="sidebar">Side</div><main id="main" class="has-sidebar">
+      <article class="post has-comments"><p>Story</p><div class="comments"><article class="comment"><p>Nice!</p></article></div>
+      <article class="related"><p>More</p></article></article></main><div id="comments"><article><p>Good!</p></article></div></body></html>"""
+    assert text_of(page) == "Story"
+    assert text_of('<body class="has-sidebar"><p>Plain</p><div class="sidebar">Side</div></body>') == "Plain"
+    assert text_of('<main class="with-comments"><p>Main</p></main><p>other</p>') == "Main"
+
+
 def test_odd_pages():
     assert text_of("") == "" and text_of("plain < text &lt; 3") == "plain < text < 3"
     assert text_of("<p>a<p>b<div>c") == "a\nb\nc" and text_of("<article><p>cut off <a href='x") == "cut off <a href='x"
