@@ -21,9 +21,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the lowest id, of each class of near duplicates."""
-    copies = near_duplicates.group_near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the lowest id, of each class of near duplicates; what counts is the text.
+
+    So repeated rows and copies without an id go too, and different texts that share an id both stay. Texts
+    without words are copies only if they have the same id.
+    """
+    words = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+    key = F.when(words, F.xxhash64("text")).otherwise(F.xxhash64("text", "doc_id"))
+    lowest = [F.col("doc_id").isNull(), F.col("doc_id")]
+    folder = new_folder(spark, "distinct-texts")
+    (docs.withColumn("_key", key).groupBy("_key").agg(F.min_by(F.struct(*docs.columns), F.struct(*lowest)).alias("_row"))
+     .select("_key", "_row.*").write.parquet(folder))
+    texts = spark.read.parquet(folder)
+    classes = near_duplicates.group_near_duplicates(texts, "_key").join(texts.select("_key", "doc_id"), "_key")
+    first = classes.groupBy("class_id").agg(F.min_by("_key", F.struct(*lowest, "_key")).alias("_key"))
+    return texts.join(first, "_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
