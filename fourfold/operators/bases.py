@@ -125,12 +125,18 @@ def installation_boundaries(b: DataFrame) -> DataFrame:
     Copies of an installation count once. Rings keep their points as stored. Null shapes,
     broken text, other geometry types and rings with a point that lacks a number give no rows.
     """
-    strict = {"allowNonNumericNumbers": "false"}
     one = b.select("objectid_1", "site_name", "component", "geo_shape").dropDuplicates(["objectid_1"])
-    kind = F.from_json("geo_shape", "type string", strict)["type"]
+
+    def member(schema: str) -> F.Column:
+        # As the only item of a list, so that text behind the object makes it invalid.
+        strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+        items = F.from_json(F.concat(F.lit("["), F.col("geo_shape"), F.lit("]")), f"array<struct<{schema}>>", strict)
+        return F.when(F.size(items) == 1, F.get(items, F.lit(0))[schema.split(":")[0]])
+
+    kind = member("type:string")
     # A polygon's coordinates are rings of points; a multi-polygon's are a list of those.
-    polygon = F.from_json("geo_shape", "coordinates array<array<array<double>>>", strict)["coordinates"]
-    several = F.from_json("geo_shape", "coordinates array<array<array<array<double>>>>", strict)["coordinates"]
+    polygon = member("coordinates:array<array<array<double>>>")
+    several = member("coordinates:array<array<array<array<double>>>>")
     shapes = one.select("objectid_1", "site_name", "component",
                         F.when(kind == "Polygon", F.array(polygon)).when(kind == "MultiPolygon", several).alias("_shapes"))
     whole = F.forall("_shapes", lambda rings: rings.isNotNull() & F.forall(rings, lambda ring: ring.isNotNull() & F.forall(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+
 def lookup(df: DataFrame) -> DataFrame:
     """A lookup table for a join, left to Spark's size-based join selection.
 
@@ -18,18 +19,24 @@ def lookup(df: DataFrame) -> DataFrame:
     return df
 
 
-def exact_sum(c: Column | str) -> Column:
-    """The sum of amounts as a double that doesn't depend on the order of the rows.
+def exact_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of amounts as a double that doesn't depend on the order of the rows, over a window if one is given.
 
-    Amounts are added as decimals with four places, so equal totals stay equal however the rows are spread.
-    Those that such a decimal can't hold exactly (huge, or with more places) are added as doubles beside them.
+    Amounts are added as decimals with twelve places, and huge ones without, so equal totals stay equal however the
+    rows are spread. Those that neither holds exactly (beyond 28 digits, or with more places) are added as doubles beside them.
     """
     value = (F.col(c) if isinstance(c, str) else c).cast("double")
-    exact = value.try_cast("decimal(28,4)")
-    fits = exact.cast("double") == value
-    held = F.sum(F.when(fits, exact)).cast("double")
-    rest = F.sum(F.when(~F.coalesce(fits, F.lit(False)), value))
-    return F.when(held.isNull(), rest).when(rest.isNull(), held).otherwise(held + rest)
+    left, sums = F.lit(True), []
+    for exact in (value.try_cast("decimal(28,12)"), value.try_cast("decimal(28,0)")):
+        fits = F.coalesce(exact.cast("double") == value, F.lit(False))
+        sums.append(F.sum(F.when(left & fits, exact)))
+        left = left & ~fits
+    sums.append(F.sum(F.when(left, value)))
+    found = [(x.over(over) if over else x).cast("double") for x in sums]
+    total = found[0]
+    for x in found[1:]:
+        total = F.when(total.isNull(), x).when(x.isNull(), total).otherwise(total + x)
+    return total
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str | None = "rank") -> DataFrame:
@@ -65,7 +72,7 @@ def keep_top_groups_small(df: DataFrame, key: str, k: int, measure: str) -> Data
     aggregate that produced it is computed once instead of once per branch.
     """
     rows = df.where(F.col(key).isNotNull())
-    rows = rows.withColumn("_group_total", F.sum(measure).over(Window.partitionBy(key)))
+    rows = rows.withColumn("_group_total", exact_sum(measure, Window.partitionBy(key)))
     # One row per aggregated cell: the unpartitioned ranking window sees a small table.
     rank = F.dense_rank().over(Window.orderBy(F.col("_group_total").desc(), F.col(key).asc()))
     return rows.withColumn("_group_rank", rank).where(F.col("_group_rank") <= k).drop("_group_total", "_group_rank")

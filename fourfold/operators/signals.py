@@ -7,6 +7,8 @@ positions. No operator assumes a signal length.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -101,11 +103,14 @@ def union_labelled(normal: DataFrame, abnormal: DataFrame, label: str = "label")
     return (normal.withColumn(label, F.lit(0)).unionByName(abnormal.withColumn(label, F.lit(1))))
 
 
-def resplit_ptbdb(beats: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
-    """The two-class set split by a seeded draw with exactly ``floor(fraction * n)`` train beats."""
-    ptb = beats.where(F.col("dataset") == "ptbdb").select("beat_id", "label", "class_name")
-    return exact_split(ptb, "beat_id", fraction, seed, purpose="ptbdb-split").select(
-        "beat_id", "label", "class_name", "split")
+def resplit_ptbdb(beats: DataFrame, fraction: float = 0.8, seed: int = 42,
+                  columns: Sequence[str] = ("beat_id", "label", "class_name")) -> DataFrame:
+    """The two-class set split by a seeded draw with exactly ``floor(fraction * n)`` train beats.
+
+    ``columns`` are those to return beside ``split``; ``beat_id`` must be among them.
+    """
+    ptb = beats.where(F.col("dataset") == "ptbdb").select(*columns)
+    return exact_split(ptb, "beat_id", fraction, seed, purpose="ptbdb-split").select(*columns, "split")
 
 
 def trimmed_sample(beats: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:

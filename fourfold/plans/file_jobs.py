@@ -14,8 +14,8 @@ from fourfold.operators import records as record_ops
 from fourfold.operators import signals
 from fourfold.operators import transfers as transfer_ops
 from fourfold.plans import state_jobs, tables
-from fourfold.sources import files, ingest
-from fourfold.sources.raw import read_table
+from fourfold.sources import csv_files, files, ingest
+from fourfold.sources.raw import RAW_SCHEMAS, read_or_empty, read_table
 from fourfold.sources.workspace import checkpointed, new_folder
 
 # Line counts of the four published beat files, used when no manifest is given.
@@ -27,9 +27,11 @@ PUBLISHED_BEAT_FILES = (
 )
 
 
-def ingest_transfers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def ingest_transfers(spark: SparkSession, folder: str, out: str | None = None, lookups: str | None = None) -> DataFrame:
     """Clean the raw transfers and store them as Parquet partitioned by year.
 
+    ``lookups`` is the folder of the lookup tables, by default that of the raw tables.
+
     The raw lines are range-partitioned on the year digits of their ship-date text and a
     row hash before cleaning: the partitioner samples only raw text, the cleaning runs
     once and in parallel, and each task then writes few year folders even when one year
@@ -38,7 +40,7 @@ def ingest_transfers(spark: SparkSession, folder: str, out: str | None = None) -
     raw = read_table(spark, folder, "transfers")
     year_text = F.substring(F.regexp_replace(F.col("ship_date"), r"^\s+", ""), 1, 4)
     clustered = raw.repartitionByRange(year_text, F.xxhash64(*raw.columns))
-    clean = ingest.clean_transfers(clustered, read_table(spark, folder, "nsn_prefixes"))
+    clean = ingest.clean_transfers(clustered, read_table(spark, lookups or folder, "nsn_prefixes"))
     return files.materialize_parquet(clean, out or new_folder(spark, "transfers"), partition_by=["year"],
                                      cluster=False)
 
@@ -53,15 +55,49 @@ def ingest_transcriptions(spark: SparkSession, folder: str, out: str | None = No
     return files.materialize_parquet(tables.records(spark, folder), out or new_folder(spark, "transcriptions"))
 
 
-def ingest_heartbeats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def ingest_heartbeats(spark: SparkSession, folder: str, out: str | None = None, lookups: str | None = None) -> DataFrame:
     """Label the raw beats, store them as Parquet and the unlabelled rows in a quarantine table."""
     beats, quarantined = ingest.label_beats(read_table(spark, folder, "heartbeats"),
-                                            read_table(spark, folder, "beat_classes"))
+                                            read_table(spark, lookups or folder, "beat_classes"))
     base = out or new_folder(spark, "heartbeats")
     quarantined.write.mode("errorifexists").parquet(f"{base}/quarantine")
     return files.materialize_parquet(beats, f"{base}/beats", partition_by=["dataset"]).select(*ingest.BEAT_COLUMNS)
 
 
+#: For each dataset the name of its raw table and the reader of its original files.
+SOURCES = {
+    "equipment": ("transfers", csv_files.read_transfers_csv),
+    "bases": ("bases", csv_files.read_bases_csv),
+    "healthcare": ("transcriptions", csv_files.read_records_csv),
+    "ecg": ("heartbeats", files.read_beat_files),
+}
+
+
+def load_source_files(spark: SparkSession, paths: dict[str, str], lookups: str, out: str | None = None,
+                      on_missing: str = "raise") -> DataFrame:
+    """Load the four datasets from files in their original layouts and report how many records were loaded and rejected.
+
+    ``paths`` names the files or folders of ``equipment``, ``bases``, ``healthcare`` and ``ecg``; ``lookups`` is the folder
+    of the lookup tables. Every record is stored as it was read in ``out``/raw, then the clean tables beside it in
+    ``out``/clean. Missing files are an error, or give an empty table with ``on_missing="empty"``. Rejected are
+    installations without a usable point, and beats without a label, which stay in quarantine.
+    """
+    base = out or new_folder(spark, "source-files")
+    raw, clean = f"{base}/raw", f"{base}/clean"
+    for dataset, (table, read) in SOURCES.items():
+        read_or_empty(spark, lambda: read(spark, paths[dataset]), on_missing, RAW_SCHEMAS[table]).write.parquet(f"{raw}/{table}.parquet")
+    loaded = {
+        "equipment": ingest_transfers(spark, raw, f"{clean}/transfers", lookups),
+        "bases": ingest_bases(spark, raw, f"{clean}/bases"),
+        "healthcare": ingest_transcriptions(spark, raw, f"{clean}/transcriptions"),
+        "ecg": ingest_heartbeats(spark, raw, f"{clean}/heartbeats", lookups),
+    }
+    # Both tables are stored, so their rows are counted from the files' footers.
+    counts = [(dataset, read_table(spark, raw, table).count(), loaded[dataset].count()) for dataset, (table, _) in SOURCES.items()]
+    return spark.createDataFrame([(d, n, kept, n - kept) for d, n, kept in counts],
+                                 "dataset string, source_rows long, loaded_rows long, rejected_rows long")
+
+
 def export_filtered_transfers(spark: SparkSession, folder: str, states=None, year_range=None, categories=None,
                               out: str | None = None) -> DataFrame:
     """Export the filtered clean transfers as comma files with a header."""

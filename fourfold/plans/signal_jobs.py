@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.operators import landmarks, signals, strips
+from fourfold.operators import classes, landmarks, signals, strips
 from fourfold.plans import tables
 
 
@@ -44,6 +44,20 @@ def resplit_ptbdb(spark: SparkSession, folder: str, fraction: float = 0.8, seed:
     return signals.resplit_ptbdb(tables.beats(spark, folder), fraction, seed)
 
 
+def classify_beats(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every test beat as learned from the train beats of its dataset.
+
+    The files of the two-class set hold one class each, so its beats are split anew: file names then say nothing about them.
+    """
+    beats = tables.beats(spark, folder)
+    columns = ["dataset", "source_file", "line_no", "label", "signal", "beat_id"]
+    split = (beats.where(F.col("dataset") != "ptbdb").select(*columns, "split")
+             .unionByName(signals.resplit_ptbdb(beats, columns=columns)))
+    model = classes.fit_classes(split.where("split = 'train'"))
+    found = classes.predict_classes(split.where("split = 'test'"), model)
+    return found.select("dataset", "source_file", "line_no", "label", "predicted")
+
+
 def smooth_signals(spark: SparkSession, folder: str, window: int = 5) -> DataFrame:
     """Moving average of every beat."""
     return signals.smooth_signals(tables.beats(spark, folder), window)

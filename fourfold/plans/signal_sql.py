@@ -121,3 +121,14 @@ SELECT beat_id,
                                                   + COALESCE(nr[i + 1], 0)) / 3.0) END AS prepared
 FROM n
 """
+
+BEAT_FILE_AUDIT_SQL = """
+WITH manifest(file_name, expected) AS (
+  VALUES ('mitbih_train.csv', 87554), ('mitbih_test.csv', 21892), ('ptbdb_normal.csv', 4046), ('ptbdb_abnormal.csv', 10506)),
+counted AS (
+  SELECT m.file_name, CAST(m.expected AS BIGINT) AS expected, COUNT(h.source_file) AS found
+  FROM manifest m LEFT JOIN heartbeats h
+    ON m.file_name IN (h.source_file, regexp_replace(h.source_file, '\\.part-[0-9]+', ''))
+  GROUP BY ALL)
+SELECT *, CASE found WHEN 0 THEN 'missing' WHEN expected THEN 'ok' ELSE 'wrong_count' END AS status FROM counted
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +40,18 @@ def read_table(spark: SparkSession, folder: str, name: str, on_error: str = "rai
     With ``on_error="empty"`` and a ``schema``, a missing table gives an empty table of
     that schema instead of an error.
     """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return read_or_empty(spark, lambda: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), on_error, schema)
+
+
+def read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], on_error: str = "raise",
+                  schema: str | None = None) -> DataFrame:
+    """What ``read`` gives, or with ``on_error="empty"`` an empty table of ``schema`` if its files are missing."""
     if on_error == "raise":
-        return spark.read.parquet(path)
+        return read()
     if on_error != "empty" or schema is None:
         raise ValueError("on_error='empty' needs a schema; otherwise use on_error='raise'")
     try:
-        return spark.read.parquet(path)
+        return read()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise

@@ -14,7 +14,9 @@ def test_rings_of_every_shape(spark):
         (3, None), (4, ""), (5, "no shape"), (6, '{"type": "Point", "coordinates": [1, 2]}'),
         (7, '{"type": "Polygon", "coordinates": [[[1, 2], [3]]]}'), (8, '{"type": "Polygon", "coordinates": [[[1, "x"]]]}'),
         (9, '{"type": "Polygon", "coordinates": [[[1, 2], [3, 4]'), (10, '{"type": "MultiPolygon", "coordinates": [[[1, 2], [3, 4]]]}'),
-        (11, '{"type": "Polygon"}'), (12, '{"type": "Polygon", "coordinates": [[[1, null]]]}')]
+        (11, '{"type": "Polygon"}'), (12, '{"type": "Polygon", "coordinates": [[[1, null]]]}'),
+        (13, "{'type': 'Polygon', 'coordinates': [[[1, 2]]]}"), (14, '{"type": "Polygon", "coordinates": [[[1, 2]]]} behind'),
+        (15, '{"type": "Polygon", "coordinates": [[[1, 2]]]}, {}')]
     b = spark.createDataFrame([(i, "site", "Army Active", s) for i, s in shapes],
                               "objectid_1 long, site_name string, component string, geo_shape string")
     found = {(r.objectid_1, r.polygon_no, r.ring_no): (r.lons, r.lats) for r in installation_boundaries(b).collect()}

@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from fourfold.plans import file_jobs
 from fourfold.sources import csv_files, ingest
 
 
@@ -58,3 +62,30 @@ def test_records_csv_with_multiline_text(spark):
     assert (r.serial_no, r.medical_specialty, r.keywords, r.transcription_length) == (
         0, "Allergy / Immunology", "allergy, rhinitis", 28)
     assert r.transcription == 'SUBJECTIVE: line one,\nline two "quoted"'
+
+
+def test_line_breaks_in_quotes_survive_small_splits(spark):
+    # Made-up records whose quoted texts hold line breaks, headers and lines that look like records.
+    texts = [f'line {i},\r\n"quoted"\n{i},a,b,c,"d\n\n' + "x" * (i % 40) for i in range(50)]
+    lines = ["Serial No,transcription"] + [f'{i},"{t.replace(chr(34), chr(34) * 2)}"' for i, t in enumerate(texts)]
+    folder = write("\r\n".join(lines) + "\r\n", "records.csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64b")
+    try:
+        assert csv_files.file_lines(spark, folder).rdd.getNumPartitions() > 20
+        rows = csv_files.read_records_csv(spark, folder)
+        assert {int(r.serial_no): r.transcription for r in rows.collect()} == dict(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_load_counts_records_and_missing_files(spark, sf0001, tmp_path):
+    # Made-up installations of which one has no point, and beats of which one has no label.
+    paths = {"equipment": str(tmp_path / "none"), "healthcare": str(tmp_path / "none"),
+             "bases": write("Geo Point;COMPONENT;Site Name;Joint Base;State Terr;Oper Stat;PERIMETER;AREA\n"
+                            "1.5, 2;a;b;;Texas;Active;1;1\nINVALID;a;b;;Texas;Active;1;1\n", "bases.csv"),
+             "ecg": write("0.1,0.2,3\n0.1,0.2,\n0.3,0.4,0\n", "mitbih_train.csv")}
+    with pytest.raises(AnalysisException):
+        file_jobs.load_source_files(spark, paths, sf0001)
+    report = file_jobs.load_source_files(spark, paths, sf0001, on_missing="empty").collect()
+    assert sorted(map(tuple, report)) == [("bases", 2, 1, 1), ("ecg", 3, 2, 1), ("equipment", 0, 0, 0), ("healthcare", 0, 0, 0)]

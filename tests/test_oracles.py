@@ -80,6 +80,7 @@ CASES = [
     (signal_jobs.sample_per_class, signal_sql.SAMPLE_PER_CLASS_SQL),
     (signal_jobs.resplit_ptbdb, signal_sql.RESPLIT_PTBDB_SQL),
     (file_jobs.trimmed_beat_sample, signal_sql.TRIMMED_BEAT_SAMPLE_SQL),
+    (file_jobs.beat_file_audit, signal_sql.BEAT_FILE_AUDIT_SQL),
     (signal_jobs.smooth_signals, signal_sql.SMOOTH_SIGNALS_SQL),
     (signal_jobs.normalize_signals, signal_sql.NORMALIZE_SIGNALS_SQL),
     (signal_jobs.prepare_beats, signal_sql.PREPARE_BEATS_SQL),

@@ -16,7 +16,7 @@ from fourfold.plans import base_jobs, record_jobs, signal_jobs, state_jobs, tabl
 from fourfold.sources import files
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
-LANDMARK_JOBS = {"detect_fiducials", "beat_intervals", "class_landmark_rates", "strip_fiducials", "fiducial_tracks"}
+PYTHON_JOBS = {"classify_beats", "detect_fiducials", "beat_intervals", "class_landmark_rates", "strip_fiducials", "fiducial_tracks"}
 
 
 def plan_of(df) -> str:
@@ -47,12 +47,12 @@ def jobs():
 
 
 @pytest.mark.parametrize("name,job", list(jobs()), ids=lambda x: x if isinstance(x, str) else "")
-def test_python_runs_only_in_landmark_jobs(spark, sf001, name, job):
+def test_python_runs_only_where_needed(spark, sf001, name, job):
     if name == "pca_embedding":
         pytest.skip("fits a model while the plan is built")
     plan = plan_of(job(spark, sf001))
     uses_python = any(node in plan for node in PYTHON_NODES)
-    assert uses_python == (name in LANDMARK_JOBS)
+    assert uses_python == (name in PYTHON_JOBS)
 
 
 def test_views_of_empty_input_keep_their_schema(spark, sf001):

@@ -101,6 +101,26 @@ def test_beat_stream_emits_each_beat_once_across_restarts(spark):
     assert len(got) == len(set(got))
 
 
+def test_beat_stream_takes_files_in_any_order_and_beats_with_gaps(spark):
+    import numpy as np
+    from test_signals import clean_beat
+    wave = np.tile(clean_beat(), 4)
+    # Beat 1 lacks its last sample; the first file holds the newest samples, the last one is made up to let time pass.
+    strip = [(1, p, float(wave[p])) for p in range(800) if p != 399]
+    folder, out = tempfile.mkdtemp(prefix="samples-"), tempfile.mkdtemp(prefix="out-")
+    sink, ckpt = f"{out}/sink", f"{out}/checkpoint"
+    for name, rows in (("a", strip[500:]), ("b", strip[:500]), ("c", [(2, 10_000, 0.0)]), ("d", [(2, 20_000, 0.0)])):
+        write_samples(folder, name, rows)
+        found = beats.run_beat_landmarks(spark, folder, sink, ckpt, delay_ms=10_000)
+    got = sorted(tuple(r) for r in found.collect())
+    batch = strips.strip_fiducials(spark.read.parquet(folder).where("strip_id = 1").drop("ts"), 200)
+    assert got == sorted(tuple(r) for r in batch.collect()) and {r[1] for r in got} == {0, 1, 2, 3}
+    # Files that are older than the delay allows don't stop the stream.
+    late = beats.run_beat_landmarks(spark, folder, f"{out}/late", f"{out}/late-checkpoint", max_files_per_trigger=1, delay_ms=1000)
+    rows = [tuple(r) for r in late.collect()]
+    assert len(rows) == len(set(rows)) and {r[1] for r in rows if r[0] == 1} >= {3}
+
+
 def test_digest_keeps_near_identical_events_apart(spark):
     folder = tempfile.mkdtemp(prefix="events-")
     rows = [(T0, "counter", "c", [("a", "1")], 1.0),
