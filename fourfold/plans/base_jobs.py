@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fourfold.operators import bases as ops
+from fourfold.operators import distances
 from fourfold.plans import tables
 
 
@@ -77,3 +78,8 @@ def area_perimeter(spark: SparkSession, folder: str, **filters) -> DataFrame:
 def installation_boundaries(spark: SparkSession, folder: str, **filters) -> DataFrame:
     """Boundary rings of every installation, ready to be drawn."""
     return ops.installation_boundaries(filter_bases(spark, folder, **filters))
+
+
+def nearest_installations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The nearest other installations of each, with their distances."""
+    return distances.nearest_installations(tables.bases(spark, folder), k)

@@ -106,3 +106,16 @@ SELECT component, lat, lon, site_name FROM clean_b WHERE component IN (SELECT co
 AREA_PERIMETER_SQL = CLEAN_BASES_SQL + """
 SELECT site_name, component, area, perimeter FROM clean_b WHERE area > 0 AND perimeter > 0
 """
+
+
+NEAREST_INSTALLATIONS_SQL = CLEAN_BASES_SQL + """
+, one AS (SELECT DISTINCT objectid_1, site_name, lat, lon FROM clean_b WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+pairs AS (
+  SELECT a.objectid_1, a.site_name, b.objectid_1 AS neighbour_id, b.site_name AS neighbour_site,
+         2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance_km
+  FROM one a JOIN one b ON a.objectid_1 <> b.objectid_1)
+SELECT objectid_1, site_name, CAST(row_number() OVER (PARTITION BY objectid_1 ORDER BY distance_km, neighbour_id) AS INTEGER) AS rank,
+       neighbour_id, neighbour_site, distance_km
+FROM pairs QUALIFY rank <= 5
+"""

@@ -21,3 +21,14 @@ SELECT metric_key, COUNT(*) AS count, round_even(SUM(value), 6) AS sum, round_ev
        round_even(greatest(MAX(value), 0.0), 6) AS max, round_even(SUM(value) / COUNT(*), 6) AS mean
 FROM keyed WHERE kind = 'summary' AND value IS NOT NULL GROUP BY metric_key
 """
+
+STREAM_METRIC_PERCENTILES_SQL = """
+WITH ev AS (SELECT DISTINCT ts, kind, name, labels, value FROM metric_events),
+placed AS (
+  SELECT name, date_trunc('hour', ts) AS hour, value, COUNT(*) OVER w AS count,
+         row_number() OVER (PARTITION BY name, date_trunc('hour', ts) ORDER BY value) AS place
+  FROM ev WHERE kind = 'summary' AND value IS NOT NULL WINDOW w AS (PARTITION BY name, date_trunc('hour', ts)))
+SELECT name, CAST(hour AS TIMESTAMP) AS hour, count, MAX(value) FILTER (place = ceil(0.5 * count)) AS p50,
+       MAX(value) FILTER (place = ceil(0.99 * count)) AS p99
+FROM placed GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fourfold.operators import facets
+from fourfold.operators import facets, search
 from fourfold.operators import records as ops
 from fourfold.plans import tables
 
@@ -87,3 +87,8 @@ def records_page(spark: SparkSession, folder: str, predicate: Column | None = No
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct values of every filter column of the three clean tables."""
     return facets.facet_values(tables.transfers(spark, folder), tables.bases(spark, folder), tables.records(spark, folder))
+
+
+def fulltext_search(spark: SparkSession, folder: str, searches=search.SEARCHES, specialties=None, k: int = 20) -> DataFrame:
+    """The best matching records for each search, with its words marked."""
+    return search.fulltext_search(tables.records(spark, folder), searches, specialties, k)

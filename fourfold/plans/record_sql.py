@@ -132,3 +132,25 @@ SELECT CAST(row_number() OVER (ORDER BY serial_no NULLS FIRST, medical_specialty
        serial_no, medical_specialty, sample_name, description, transcription_length
 FROM clean_r QUALIFY row_pos < 10
 """
+
+_TERMS = "[\\p{L}\\p{M}\\p{Nd}]+"
+
+FULLTEXT_SEARCH_SQL = CLEAN_RECORDS_SQL + f"""
+, texts AS (SELECT DISTINCT ON (serial_no) serial_no, medical_specialty, transcription,
+                   regexp_extract_all(lower(transcription), '{_TERMS}') AS words
+            FROM clean_r WHERE transcription IS NOT NULL),
+asked AS (SELECT search, list_distinct(regexp_extract_all(lower(search), '{_TERMS}')) AS terms
+          FROM (VALUES ('chest pain'), ('knee replacement'), ('Ménière tinnitus')) AS s(search)),
+uses AS (SELECT search, term, serial_no, len(list_filter(words, lambda w: w = term)) AS f
+         FROM (SELECT search, unnest(terms) AS term FROM asked), texts),
+weights AS (SELECT search, term, ln(1 + ((SELECT COUNT(*) FROM texts) - COUNT(*) + 0.5) / (COUNT(*) + 0.5)) AS rarity
+            FROM uses WHERE f > 0 GROUP BY ALL),
+scores AS (SELECT search, serial_no,
+                  round(SUM(rarity * 2.2 * f / (f + 0.3 + 0.9 * len(words) / (SELECT AVG(len(words)) FROM texts))), 6) AS score
+           FROM uses JOIN weights USING (search, term) JOIN texts USING (serial_no) WHERE f > 0 GROUP BY ALL)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, serial_no) AS INTEGER) AS rank, serial_no,
+       medical_specialty, score,
+       array_to_string(list_transform(regexp_extract_all(transcription, '{_TERMS}|[^\\p{{L}}\\p{{M}}\\p{{Nd}}]+'),
+         lambda p: CASE WHEN list_contains(terms, lower(p)) THEN '<mark>' || p || '</mark>' ELSE p END), '') AS highlighted
+FROM scores JOIN texts USING (serial_no) JOIN asked USING (search) QUALIFY rank <= 20
+"""

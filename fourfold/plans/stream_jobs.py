@@ -20,6 +20,12 @@ def stream_metric_summaries(spark: SparkSession, folder: str, out: str | None =
     return metrics.run_summaries(spark, folder, f"{base}/sink", f"{base}/checkpoint", glob="metric_events.parquet")
 
 
+def stream_metric_percentiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Median and 99th percentile per metric name and hour from the metric event stream."""
+    base = out or new_folder(spark, "metric-percentiles")
+    return metrics.run_percentiles(spark, folder, f"{base}/sink", f"{base}/checkpoint", glob="metric_events.parquet")
+
+
 def stream_beat_fiducials(spark: SparkSession, folder: str, beat_length: int = 200, out: str | None = None) -> DataFrame:
     """Landmarks of each complete beat of the recordings read as a stream."""
     base = out or new_folder(spark, "beat-landmarks")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fourfold.operators import names
 from fourfold.operators import transfers as ops
 from fourfold.plans import tables
 
@@ -100,3 +101,8 @@ def category_value_tree(spark: SparkSession, folder: str, k: int = 10, **filters
 def approx_agencies_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct agencies per state with a fixed-size sketch."""
     return ops.approx_agencies_per_state(tables.transfers(spark, folder))
+
+
+def similar_agency_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Agency names of a state that may be two spellings of one."""
+    return names.similar_agency_names(tables.transfers(spark, folder))

@@ -155,3 +155,13 @@ SELECT 'item' AS level, category, item_name, value, quantity FROM ranked
 UNION ALL
 SELECT 'category', category, NULL, SUM(value), CAST(SUM(quantity) AS BIGINT) FROM ranked GROUP BY category
 """
+
+
+SIMILAR_AGENCY_NAMES_SQL = CLEAN_TRANSFERS_SQL + r"""
+, named AS (SELECT state, agency_name AS name, SUM(acquisition_value) AS value,
+                   trim(regexp_replace(lower(agency_name), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS form
+            FROM clean WHERE state IS NOT NULL AND agency_name IS NOT NULL GROUP BY ALL)
+SELECT a.state, a.name AS name_a, b.name AS name_b, CAST(levenshtein(a.form, b.form) AS INTEGER) AS distance, a.value, b.value
+FROM named a JOIN named b ON a.state = b.state AND a.name < b.name AND abs(length(a.form) - length(b.form)) <= 2
+WHERE levenshtein(a.form, b.form) <= 2
+"""

@@ -17,6 +17,7 @@ from fourfold.streaming.common import append_epochs, latest_per_key, read_parque
 
 COUNTER_SCHEMA = "metric_key string, total double"
 SUMMARY_SCHEMA = "metric_key string, count long, sum double, min double, max double, mean double"
+PERCENTILE_SCHEMA = "name string, hour timestamp_ntz, count long, p50 double, p99 double"
 
 
 def event_digest(events: DataFrame):
@@ -58,6 +59,19 @@ def metric_summaries(events: DataFrame, digits: int = 6) -> DataFrame:
                     F.bround(F.col("_sum") / F.col("count"), digits).alias("mean"))
 
 
+def metric_percentiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per name and clock hour, the number of observations with their median and 99th percentile.
+
+    Both are observed values. An hour's state is a sketch of bounded size; it places a value wrongly by at most one in
+    ``accuracy`` of the hour's observations, so hours with fewer are exact.
+    """
+    s = distinct_events(events).where((F.col("kind") == "summary") & F.col("value").isNotNull())
+    hour = F.expr("ts - make_dt_interval(0, 0, minute(ts), extract(SECOND FROM ts))").cast("timestamp_ntz")
+    g = s.groupBy("name", hour.alias("hour")).agg(F.count(F.lit(1)).alias("count"),
+                                                  F.percentile_approx("value", [0.5, 0.99], accuracy).alias("_p"))
+    return g.select("name", "hour", "count", F.get("_p", F.lit(0)).alias("p50"), F.get("_p", F.lit(1)).alias("p99"))
+
+
 def _run(spark: SparkSession, view: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     writer = (view.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(append_epochs(sink)))
@@ -79,3 +93,11 @@ def run_summaries(spark: SparkSession, folder: str, sink: str, checkpoint: str,
     events = read_parquet_stream(spark, folder, glob, max_files_per_trigger)
     _run(spark, metric_summaries(events), sink, checkpoint).awaitTermination()
     return latest_per_key(spark, sink, ["metric_key"], SUMMARY_SCHEMA)
+
+
+def run_percentiles(spark: SparkSession, folder: str, sink: str, checkpoint: str, glob: str = "*.parquet",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every available event file into ``sink`` and return the current percentiles."""
+    events = read_parquet_stream(spark, folder, glob, max_files_per_trigger)
+    _run(spark, metric_percentiles(events), sink, checkpoint).awaitTermination()
+    return latest_per_key(spark, sink, ["name", "hour"], PERCENTILE_SCHEMA)

@@ -85,6 +85,10 @@ CASES = [
     (signal_jobs.normalize_signals, signal_sql.NORMALIZE_SIGNALS_SQL),
     (signal_jobs.prepare_beats, signal_sql.PREPARE_BEATS_SQL),
     (stream_jobs.stream_metric_counters, metric_sql.STREAM_METRIC_COUNTERS_SQL),
+    (transfer_jobs.similar_agency_names, transfer_sql.SIMILAR_AGENCY_NAMES_SQL),
+    (base_jobs.nearest_installations, base_sql.NEAREST_INSTALLATIONS_SQL),
+    (record_jobs.fulltext_search, record_sql.FULLTEXT_SEARCH_SQL),
+    (stream_jobs.stream_metric_percentiles, metric_sql.STREAM_METRIC_PERCENTILES_SQL),
     (stream_jobs.stream_metric_summaries, metric_sql.STREAM_METRIC_SUMMARIES_SQL),
 ]
 

@@ -16,7 +16,7 @@ from fourfold.plans import base_jobs, record_jobs, signal_jobs, state_jobs, tabl
 from fourfold.sources import files
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
-PYTHON_JOBS = {"classify_beats", "detect_fiducials", "beat_intervals", "class_landmark_rates", "strip_fiducials", "fiducial_tracks"}
+PYTHON_JOBS = {"classify_beats", "similar_agency_names", "detect_fiducials", "beat_intervals", "class_landmark_rates", "strip_fiducials", "fiducial_tracks"}
 
 
 def plan_of(df) -> str:

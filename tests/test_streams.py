@@ -48,6 +48,18 @@ def run_both(spark, run, view, folder, sink, ckpt):
     return streamed, batch
 
 
+def test_percentile_stream_restarts_and_stays_exact(spark):
+    folder, out = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="out-")
+    # Made-up observations: 1 to 200 within one hour, in two files of which the second repeats some of the first.
+    rows = [(T0 + dt.timedelta(seconds=i * 7 % 3600, microseconds=i), "summary", "latency", None, float(i)) for i in range(1, 201)]
+    write_events(folder, "a", rows[120:] + PART_A[:1])
+    first = metrics.run_percentiles(spark, folder, f"{out}/sink", f"{out}/checkpoint").collect()
+    write_events(folder, "b", rows[:150] + [(T0 + dt.timedelta(hours=1), "summary", "latency", None, 5.0)])
+    second = metrics.run_percentiles(spark, folder, f"{out}/sink", f"{out}/checkpoint").orderBy("hour").collect()
+    assert [tuple(r) for r in first] == [("latency", T0, 80, 160.0, 200.0)]
+    assert [tuple(r) for r in second] == [("latency", T0, 200, 100.0, 198.0), ("latency", T0 + dt.timedelta(hours=1), 1, 5.0, 5.0)]
+
+
 @pytest.mark.parametrize("run,view", [(metrics.run_counters, metrics.metric_counters),
                                       (metrics.run_summaries, metrics.metric_summaries)])
 def test_metric_streams_restart_and_match_batch(spark, run, view):
