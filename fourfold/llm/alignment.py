@@ -14,6 +14,7 @@ blocks that asked for them.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -33,8 +34,10 @@ from fourfold.sources.workspace import new_folder
 
 #: Characters of the texts that are aligned at a time.
 BLOCK_CHARS = 500_000
-#: Texts longer than this are encoded by a slower library, as the faster one recurses over runs of white space.
-LONG_TEXT = 20_000
+#: Characters of the words whose pieces are kept; beyond it a task starts anew, with equal results.
+KNOWN_CHARS = 5_000_000
+#: The faster byte-level encoder recurses over white space, so a slower one takes texts with runs as long as this.
+LONG_SPACE = re.compile(r"\s{5000}")
 #: How byte-level vocabularies split texts before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -75,18 +78,38 @@ class Tokenizers:
         self.spelled = [f"{i}{end}" for tokens, ends in ((self.a_tokens, ",|"), (self.b_tokens, ",;"))
                         for i in range(len(tokens)) for end in ends]
 
+        self.known: dict[str, list[int] | None] = {}
+        self.n_chars = 0
+        # Pieces hold spaces in front only, so what stands between a letter and a space is cut whatever follows.
+        self.words = re.compile(" +[^ ]*" if all("▁" not in p.lstrip("▁") for _, p in spelled) else "(?s).+")
+
+    def learn(self, words: set[str]) -> None:
+        """Cut the words that are not yet known into pieces; ``None`` stands for those that pieces don't spell exactly."""
+        if self.n_chars > KNOWN_CHARS:
+            self.known, self.n_chars = {}, 0
+        new = [w for w in words if w not in self.known]
+        # The encoder puts a space in front, but makes nothing of an empty text.
+        for word, ids in zip(new, self.pieces.encode([w[1:] for w in new], num_threads=1)):
+            if word == " ":
+                ids = [self.pieces.piece_to_id("▁")]
+            same = b"".join(map(self.b_tokens.__getitem__, ids)) == word.encode()
+            self.known[word] = ids if same else None
+            self.n_chars += len(word)
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of both sides; none for texts that are empty or whose tokens don't hold exactly a space and the text."""
+        cut = [self.words.findall(" " + t) if t else [] for t in texts]
+        self.learn({w for words in cut for w in words})
         a_ids, b_ids = [], []
-        for text, b in zip(texts, self.pieces.encode(texts, num_threads=1)):
-            text = " " + text
-            a = (self.fast.encode_ordinary(text) if len(text) <= LONG_TEXT
-                 else self.slow.encode(text, add_special_tokens=False).ids)
-            data = text.encode()
-            same = (len(text) > 1 and b"".join(map(self.b_tokens.__getitem__, b)) == data
-                    and b"".join(map(self.a_tokens.__getitem__, a)) == data)
+        for text, words in zip(texts, cut):
+            a, b = [], list(map(self.known.__getitem__, words))
+            if words and None not in b:
+                text = " " + text
+                a = (self.slow.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text)
+                     else self.fast.encode_ordinary(text))
+            same = b"".join(map(self.a_tokens.__getitem__, a)) == text.encode()
             a_ids.append(a if same else [])
-            b_ids.append(b if same else [])
+            b_ids.append(list(chain.from_iterable(b)) if same else [])
         return a_ids, b_ids
 
 
