@@ -18,7 +18,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-#: Encoded words and checked token pairs that a task keeps; beyond it starts anew, with equal results.
-CACHE_ENTRIES = 250_000
+#: Characters of the encoded words, and checked token pairs, that a task keeps; beyond them it starts anew, with equal results.
+CACHE_CHARS = 4_000_000
+CACHE_PAIRS = 250_000
 #: Characters whose words a task holds at a time.
 BLOCK_CHARS = 500_000
 #: White space of the split rule, as ranges of a character class.
@@ -110,6 +111,7 @@ class Encoder:
         self.behind: dict[int, dict[int, bool]] = {}
         self.n_checked = 0
         self.known: dict[str, bytes] = {}
+        self.n_chars = 0
 
     def step(self, name: bytes, byte: int) -> tuple[dict, bytes, list[tuple[int, int, dict[int, bool]]]]:
         """The row and name of the state after one more byte, and the tokens that end there, longest first."""
@@ -197,10 +199,12 @@ class Encoder:
     def learn(self, chunks: set[str]) -> None:
         """Encode the chunks that are not yet known."""
         new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > CACHE_ENTRIES:
+        if self.n_chars > CACHE_CHARS:
             # Those in use now are mostly common ones.
             self.known = {c: self.known[c] for c in chunks if c in self.known}
-        if self.n_checked > CACHE_ENTRIES:
+            self.n_chars = sum(map(len, self.known))
+        self.n_chars += sum(map(len, new))
+        if self.n_checked > CACHE_PAIRS:
             for behind in self.behind.values():
                 behind.clear()
             self.n_checked = 0
@@ -227,18 +231,23 @@ class Encoder:
         return out
 
 
-def _blocks(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts, so many at a time that their words fit in little memory."""
+def _blocks(batch: pa.Array) -> Iterator[list[str]]:
+    """Consecutive texts, so many at a time that they and their words fit in little memory; null counts as empty."""
     block, size = [], 0
-    for t in texts:
-        block.append(t)
-        size += len(t)
+    for t in batch:
+        block.append(t.as_py() or "")
+        size += len(block[-1])
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
     yield block
 
 
+def _text_of(tokens: Sequence[bytes], ids: bytes | None) -> str:
+    """The text of packed token ids."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
+
+
 #: The last vocabulary sent to the tasks of an application.
 _SENT: list = []
 
@@ -255,24 +264,40 @@ def _shared(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     return _SENT[2]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the packed token ids of the whole text in ``out``.
 
-    A null text counts as empty and gives no ids. A column named ``out`` is replaced; all other
-    columns stay. Rows are independent: nothing is shuffled, and repeated rows stay repeated.
+    A null text counts as empty and gives no ids. With ``decoded``, that column has the text decoded from the ids, made in
+    the same pass. Columns of these names are replaced; all others stay. Rows are independent: nothing is shuffled,
+    and repeated rows stay repeated.
     """
     shared = _shared(docs.sparkSession, vocabulary)
 
-    @arrow_udf("binary")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoder() -> Encoder:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["vocabulary"])
-        encoder = shared.value["encoder"]
+        return shared.value["encoder"]
+
+    @arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([pa.array(encoder().encode(block), pa.binary()) for block in _blocks(batch)])
+
+    @arrow_udf("struct<ids:binary,text:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = shared.value["vocabulary"].tokens
         for batch in batches:
-            texts = ["" if t is None else t for t in batch.to_pylist()]
-            yield pa.array([ids for block in _blocks(texts) for ids in encoder.encode(block)], pa.binary())
+            parts = []
+            for block in _blocks(batch):
+                ids = encoder().encode(block)
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array([_text_of(tokens, x) for x in ids], pa.string())], ["ids", "text"]))
+            yield pa.concat_arrays(parts)
 
-    return docs.withColumn(out, encoded(F.col(f"`{text}`")))
+    if decoded is None:
+        return docs.withColumn(out, encoded(F.col(f"`{text}`")))
+    coded = docs.select("*", both(F.col(f"`{text}`")).alias("_coded"))
+    return coded.withColumns({out: F.col("_coded.ids"), decoded: F.col("_coded.text")}).drop("_coded")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -283,13 +308,11 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out: str =
     tokens = vocabulary.tokens
 
     @arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = tokens.__getitem__
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
-                            for x in batch.to_pylist()], pa.string())
+            yield pa.array([_text_of(tokens, x) for x in batch.to_pylist()], pa.string())
 
-    return docs.withColumn(out, decoded(F.col(f"`{ids}`")))
+    return docs.withColumn(out, texts(F.col(f"`{ids}`")))
 
 
 def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -300,7 +323,7 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     """
     vocabulary = read_vocabulary(tokenizer or default_vocabulary())
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs, vocabulary), vocabulary)
+    coded = encode(docs, vocabulary, decoded="decoded")
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -31,7 +31,7 @@ def test_ids_equal_those_of_the_library(path):
 def test_cache_that_starts_anew_changes_nothing(path, monkeypatch):
     vocabulary = bpe.read_vocabulary(path)
     want = bpe.Encoder(vocabulary).encode(TEXTS)
-    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 3)
+    monkeypatch.setattr(bpe, "CACHE_PAIRS", 3)
     encoder = bpe.Encoder(vocabulary)
     assert [encoder.encode([t])[0] for t in TEXTS] == want
 
