@@ -53,7 +53,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         if domain:
             out.append(("email", start, free))
         at = text.find("@", free)
-    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x) < 4 and int(x or 0) < 256 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and _luhn(digits):

@@ -81,3 +81,8 @@ def test_report(spark, sf0001):
         want = brute(texts[r.doc_id])
         assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s[0] == kind for s in want) for kind in personal_data.BASE_KINDS)
         assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
+
+
+def test_addresses_with_very_long_numbers():
+    text = "0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1"
+    assert [s for s in personal_data.base_spans(text) if s[0] == "ip"] == [("ip", 0, 5006)]
