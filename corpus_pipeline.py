@@ -20,6 +20,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return graded.where("_quality.kept").select(docs.columns)
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as keep it apart from the columns of ``docs``."""
+    while name in docs.columns:
+        name = "_" + name
+    return name
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, that with the lowest id, of each class of near duplicates; what counts is the text.
 
@@ -27,22 +34,24 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     without words are copies only if they have the same id.
     """
     words = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
-    key = F.when(words, F.xxhash64("text")).otherwise(F.xxhash64("text", "doc_id"))
+    key, row = _free_name(docs, "_key"), _free_name(docs, "_row")
+    text_key = F.when(words, F.xxhash64("text")).otherwise(F.xxhash64("text", "doc_id"))
     lowest = [F.col("doc_id").isNull(), F.col("doc_id")]
     folder = new_folder(spark, "distinct-texts")
-    (docs.withColumn("_key", key).groupBy("_key").agg(F.min_by(F.struct(*docs.columns), F.struct(*lowest)).alias("_row"))
-     .select("_key", "_row.*").write.parquet(folder))
+    (docs.withColumn(key, text_key).groupBy(key).agg(F.min_by(F.struct(*docs.columns), F.struct(*lowest)).alias(row))
+     .select(key, f"{row}.*").write.parquet(folder))
     texts = spark.read.parquet(folder)
-    classes = near_duplicates.group_near_duplicates(texts, "_key").join(texts.select("_key", "doc_id"), "_key")
-    first = classes.groupBy("class_id").agg(F.min_by("_key", F.struct(*lowest, "_key")).alias("_key"))
-    return texts.join(first, "_key", "left_semi").select(docs.columns)
+    classes = near_duplicates.group_near_duplicates(texts, key).join(texts.select(key, "doc_id"), key)
+    first = classes.groupBy("class_id").agg(F.min_by(key, F.struct(*lowest, key)).alias(key))
+    return texts.join(first, key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without a benchmark passage; what counts is the text, so rows without an id are judged too."""
-    keyed = docs.withColumn("_key", F.md5("text"))
-    found = decontaminate.find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), keep=("_key",))
-    return keyed.join(found.where("contaminated").select("_key").distinct(), "_key", "left_anti").select(docs.columns)
+    key = _free_name(docs, "_key")
+    keyed = docs.withColumn(key, F.md5("text"))
+    found = decontaminate.find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), keep=(key,))
+    return keyed.join(found.where("contaminated").select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
