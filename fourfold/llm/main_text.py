@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from fourfold.sources.workspace import checkpointed
+from fourfold.sources.workspace import checkpointed, new_folder
 
 #: Branches and texts below this share of the greatest possible entropy are removed.
 LEAST_ENTROPY = 0.35
@@ -175,9 +175,11 @@ def style_trees(pages: DataFrame, host: str = "host", page: str = "html") -> Dat
 def keep_main(blocks: list[tuple[str, tuple[str, ...], str]], repeated: set[str]) -> list[str]:
     """The texts of the blocks that are main text.
 
-    A heading that many pages share stays where the text below it does.
+    These are the articles of a page, unless more text stands beside them in its main element, as where articles are only
+    teasers. A heading that many pages share stays where the text below it does.
     """
-    for inside in ("article", "main", ""):
+    sizes = {inside: sum(len(text) for part, _, text in blocks if part == inside) for inside in ("article", "main")}
+    for inside in (*sorted(sizes, key=sizes.get, reverse=True), ""):
         some = [(above, text) for part, above, text in blocks if part == inside]
         if some:
             out, kept = [], False
@@ -206,7 +208,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", ou
         for texts, low in batches:
             yield pa.array(["\n".join(keep_main(page_blocks(t or ""), set(x or ()))) for t, x in zip(texts.to_pylist(), low.to_pylist())], pa.string())
 
-    joined = rows.join(style_trees(rows, "host", "_page"), "host", "left")
+    # Stored first, so that the planner knows its size: pages are dealt by host only where the trees are too large to send around.
+    trees = new_folder(pages.sparkSession, "style-trees")
+    style_trees(rows, "host", "_page").write.parquet(trees)
+    joined = rows.join(pages.sparkSession.read.parquet(trees), "host", "left")
     return joined.select("_row.*", extracted("_page", "repeated").alias(out))
 
 

@@ -90,3 +90,9 @@ def test_all_pages(spark, sf001):
         parser.feed(r.html)
         parser.close()
         assert r.text == "\n".join(filter(None, (" ".join(b.split()) for b in parser.blocks)))
+
+
+def test_teasers_beside_a_story():
+    # A made-up page whose story is not in the article element.
+    page = ("<body><main><h1>Title</h1><p>The story is told here at some length.</p><article class=card><p>Read more</p></article></main></body>")
+    assert main_text.keep_main(main_text.page_blocks(page), set()) == ["Title", "The story is told here at some length."]
