@@ -13,6 +13,8 @@ import numpy as np
 
 #: Bits of a hashed feature's number.
 BITS = 18
+#: Chi-squared from which on a feature is taken to depend on the grade.
+LEAST_APART = 20.0
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -29,11 +31,11 @@ class OrdinalModel:
         return sigmoid(self.weights[features].sum(dtype=np.float64) - self.thresholds)
 
 
-def fit(features: Sequence[np.ndarray], grades: np.ndarray, most_features: int = 400, rounds: int = 300, penalty: float = 1e-4) -> OrdinalModel:
+def fit(features: Sequence[np.ndarray], grades: np.ndarray, least_apart: float = LEAST_APART, rounds: int = 300, penalty: float = 1e-4) -> OrdinalModel:
     """A model from each row's distinct feature numbers and its grade from 0 on.
 
-    Only the ``most_features`` features that depend most on the grade get a weight. Without rows of at least two grades there is
-    nothing to learn: the model then expects the grade that it has seen, or the highest if none.
+    Every feature whose rows are at least ``least_apart`` (chi-squared) from the shares of the grades gets a weight, however many
+    these are; the others tell no grade from another that chance would not. Without rows of at least two grades there is nothing to learn: the model then expects the grade that it has seen, or the highest if none.
     """
     top = int(grades.max()) if len(grades) else 1
     if len(np.unique(grades)) < 2:
@@ -46,7 +48,7 @@ def fit(features: Sequence[np.ndarray], grades: np.ndarray, most_features: int =
     found = np.stack([np.bincount(column[grades[row] == g], minlength=1 << BITS) for g in range(top + 1)])
     usual = every[:, None] * found.sum(axis=0)
     apart = ((found - usual) ** 2 / np.maximum(usual, 1e-9)).sum(axis=0)
-    used = np.sort(np.argsort(-apart, kind="stable")[:most_features])
+    used = np.flatnonzero(apart >= least_apart)
     place = np.full(1 << BITS, -1)
     place[used] = np.arange(len(used))
     known = place[column] >= 0

@@ -57,7 +57,8 @@ def fit_urls(labelled: DataFrame, url: str = "url", good: str = "good") -> Ordin
     """A model from URLs labelled ``good`` or not; rows without a label are left out."""
     rows = (url_parts(labelled, url).where(F.col(good).isNotNull()).select("host", "path", F.col(good).cast("boolean").cast("int").alias("good"))
             .orderBy(F.xxhash64("host", "path"), "host", "path", "good").limit(MOST_LABELLED).collect())
-    return fit([url_features(r.host, r.path) for r in rows], np.array([r.good for r in rows], np.int64))
+    # Few addresses share an n-gram in a small table: all n-grams get a weight.
+    return fit([url_features(r.host, r.path) for r in rows], np.array([r.good for r in rows], np.int64), least_apart=0)
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], model: OrdinalModel, url: str = "url") -> DataFrame:
