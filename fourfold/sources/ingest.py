@@ -7,7 +7,7 @@ the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.functions.text import clean_text, number_of_stripped, rstrip_commas, timestamp_of_stripped, to_number
@@ -180,17 +180,13 @@ def label_beats(raw: DataFrame, beat_classes: DataFrame) -> tuple[DataFrame, Dat
         label.alias("label"), F.col("signal").cast("array<double>").alias("signal"))
     quarantined = typed.where(F.col("label").isNull())
     kept = typed.where(F.col("label").isNotNull())
-    files = raw.select("source_file").distinct()
-    files = files.select(
-        "source_file", (F.row_number().over(Window.orderBy("source_file")).cast("bigint") - 1).alias("_file_rank"))
-    # Grouped once more the list is provably unique: views without beat_id then lose this join, and the one below.
-    files = files.groupBy("source_file").agg(F.min("_file_rank").alias("_file_rank"))
+    # The few file names are one array that every task looks into, so signals are never shuffled by file.
+    files = raw.agg(F.array_sort(F.collect_set("source_file"))).scalar()
     classes = beat_classes.select("dataset", F.col("label").cast("int").alias("label"), "class_name")
     classes = classes.dropDuplicates(["dataset", "label"])
-    beats = (kept.join(lookup(files), "source_file", "left")
-             .join(lookup(classes), ["dataset", "label"], "left")
+    beats = (kept.join(lookup(classes), ["dataset", "label"], "left")
              .select("dataset", "split", "source_file", "line_no",
-                     (F.shiftleft(F.col("_file_rank"), 32) + F.col("line_no")).alias("beat_id"),
+                     (F.shiftleft(F.array_position(files, src) - 1, 32) + F.col("line_no")).alias("beat_id"),
                      "label",
                      F.coalesce(F.col("class_name"), F.concat(F.lit("Class "), F.col("label").cast("string")))
                      .alias("class_name"),

@@ -78,6 +78,14 @@ def test_component_values_read_transfers_once(spark, sf001):
         assert len(scans) == 1
 
 
-def test_beat_views_without_ids_do_not_join_the_file_list(spark, sf001):
-    plan = plan_of(signal_jobs.class_distribution(spark, sf001).select("dataset", "n"))
-    assert "_file_rank" not in plan
+def test_beats_are_not_shuffled_by_file(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands in for tables too large to send around; the class names alone stay below it.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        for job in (signal_jobs.sample_per_class, signal_jobs.resplit_ptbdb, signal_jobs.smooth_signals, signal_jobs.normalize_signals,
+                    signal_jobs.prepare_beats, signal_jobs.detect_fiducials, signal_jobs.beat_intervals):
+            plan = plan_of(job(spark, sf001))
+            assert "hashpartitioning(source_file" not in plan and "SortMergeJoin [source_file" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
