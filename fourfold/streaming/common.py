@@ -12,10 +12,15 @@ def read_parquet_stream(spark: SparkSession, folder: str, glob: str = "*.parquet
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files in ``folder`` matching ``glob`` as a stream, in file arrival order.
 
-    The schema is taken from the files present when the stream starts.
+    A plain name such as ``events.parquet`` is one table: a file or a folder of files. The schema is taken from the
+    files present when the stream starts.
     """
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    options = {"pathGlobFilter": glob}
+    if not set(glob) & set("*?[{"):
+        # A stream takes a single file only by a pattern, for which braces suffice.
+        options, folder = {"basePath": folder}, f"{folder.rstrip('/')}/{{{glob}}}"
+    schema = spark.read.options(**options).parquet(folder).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fourfold.operators import strips
+from fourfold.plans import stream_jobs
 from fourfold.streaming import beats, metrics
 
 EVENT_TYPE = pa.schema([("ts", pa.timestamp("us")), ("kind", pa.string()), ("name", pa.string()),
@@ -143,3 +144,14 @@ def test_digest_keeps_near_identical_events_apart(spark):
             (T0, "counter", "c", [("a", "1")], 1.0)]
     write_events(folder, "a", rows)
     assert metrics.distinct_events(spark.read.parquet(folder)).count() == 5
+
+
+def test_beats_of_a_table_in_several_files(spark, tmp_path):
+    from test_signals import clean_beat
+    wave = clean_beat()
+    (tmp_path / "ecg_samples.parquet").mkdir()
+    for strip in (1, 2):
+        write_samples(tmp_path / "ecg_samples.parquet", f"part-{strip}", [(strip, p, float(wave[p])) for p in range(200)])
+    got = stream_jobs.stream_beat_fiducials(spark, str(tmp_path)).collect()
+    batch = strips.strip_fiducials(spark.read.parquet(f"{tmp_path}/ecg_samples.parquet").drop("ts"), 200)
+    assert sorted(got) == sorted(batch.collect()) and {r.strip_id for r in got} == {1, 2}
