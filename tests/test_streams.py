@@ -155,3 +155,12 @@ def test_beats_of_a_table_in_several_files(spark, tmp_path):
     got = stream_jobs.stream_beat_fiducials(spark, str(tmp_path)).collect()
     batch = strips.strip_fiducials(spark.read.parquet(f"{tmp_path}/ecg_samples.parquet").drop("ts"), 200)
     assert sorted(got) == sorted(batch.collect()) and {r.strip_id for r in got} == {1, 2}
+
+
+@pytest.mark.parametrize("job,view", [(stream_jobs.stream_metric_counters, metrics.metric_counters)])
+def test_metrics_of_a_table_in_several_files(spark, tmp_path, job, view):
+    (tmp_path / "metric_events.parquet").mkdir()
+    for name, rows in (("part-1", PART_A), ("part-2", PART_B)):
+        write_events(tmp_path / "metric_events.parquet", name, rows)
+    got = job(spark, str(tmp_path)).collect()
+    assert got and sorted(got) == sorted(view(spark.read.parquet(f"{tmp_path}/metric_events.parquet")).collect())
