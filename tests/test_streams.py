@@ -158,7 +158,8 @@ def test_beats_of_a_table_in_several_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job,view", [(stream_jobs.stream_metric_counters, metrics.metric_counters),
-                                      (stream_jobs.stream_metric_percentiles, metrics.metric_percentiles)])
+                                      (stream_jobs.stream_metric_percentiles, metrics.metric_percentiles),
+                                      (stream_jobs.stream_metric_summaries, metrics.metric_summaries)])
 def test_metrics_of_a_table_in_several_files(spark, tmp_path, job, view):
     (tmp_path / "metric_events.parquet").mkdir()
     for name, rows in (("part-1", PART_A), ("part-2", PART_B)):
