@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from fourfold.plans import file_jobs
-from fourfold.sources import csv_files, ingest
+from fourfold.sources import csv_files, files, ingest
 
 
 def write(text: str, name: str, encoding: str = "utf-8") -> str:
@@ -79,6 +80,18 @@ def test_line_breaks_in_quotes_survive_small_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_texts_are_read_without_a_shuffle(spark, capsys):
+    # Made-up records and beats. Only parts of records that cross two blocks of a file may move between tasks.
+    records = csv_files.read_records_csv(spark, write("Serial No,transcription\n1,a\n2,b\n", "records.csv"))
+    beats = files.read_beat_files(spark, write("0.1,0.2,3\n0.3,0.4,0\n", "mitbih_train.csv"))
+    for read in (records, beats):
+        assert read.count() == 2
+        capsys.readouterr()
+        read.explain("formatted")
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        assert moved and not [columns for columns in moved if "value#" in columns and "part#" not in columns and "_record#" not in columns]
+
+
 def test_load_counts_records_and_missing_files(spark, sf0001, tmp_path):
     # Made-up installations of which one has no point, and beats of which one has no label.
     paths = {"equipment": str(tmp_path / "none"), "healthcare": str(tmp_path / "none"),
