@@ -3,6 +3,7 @@
 Places are points on a unit sphere, so there is neither a date line nor a pole. Space is cut into cubes,
 and the neighbours of a place are sought in its own cube and the 26 around it. If they are not all nearer than
 the width of a cube, the place is sought again with wider cubes, until a cube holds the whole sphere.
+A place meets the others in small lists, of which only its nearest go on, so the pairs are never stored or sorted.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from fourfold.sources.workspace import checkpointed
 
 EARTH_KM = 6371.0
 #: Places in the fullest cube of the first search.
-CUBE_PLACES = 200
+CUBE_PLACES = 50
 #: Cubes are 2 ** -level wide; at the level of -1 one cube and those around it hold the sphere.
 FINEST, WIDEST = 20, -1
 #: How many levels wider the cubes of the next search are.
@@ -50,14 +51,24 @@ def nearest_places(points: DataFrame, k: int = 5) -> DataFrame:
 
     steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     best = Window.partitionBy("id").orderBy("distance_km", "neighbour_id")
+    # However wide the cubes of a search are, a list holds the places of one cube of the first search.
+    small = [c.alias(f"s{axis}") for c, axis in zip(_cube(level), "xyz")]
+    place = F.struct(F.col("id").alias("neighbour_id"), "lat", "lon")
+
+    def pair(other: Column) -> Column:
+        distance = great_circle_km(F.col("lat"), F.col("lon"), other["lat"], other["lon"])
+        return F.struct(distance.alias("distance_km"), other["neighbour_id"].alias("neighbour_id"))
+
+    others = F.filter("places", lambda p: p["neighbour_id"] != F.col("id"))
+    nearest = F.slice(F.array_sort(F.transform(others, pair)), 1, k)
     out = None
     while True:
-        here = known.select(F.col("id").alias("neighbour_id"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), *_cube(level))
+        here = known.groupBy(*_cube(level), *small).agg(F.collect_list(place).alias("places")).select("cx", "cy", "cz", "places")
         around = points.select("id", "lat", "lon", *_cube(level))
         for axis in ("cx", "cy", "cz"):
             around = around.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-        found = (around.join(here, ["cx", "cy", "cz"]).where("id <> neighbour_id")
-                 .select("id", "neighbour_id", great_circle_km(F.col("lat"), F.col("lon"), F.col("lat_b"), F.col("lon_b")).alias("distance_km"))
+        found = (around.join(here, ["cx", "cy", "cz"]).select("id", F.explode(nearest).alias("_near"))
+                 .select("id", "_near.neighbour_id", "_near.distance_km")
                  .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
         if level <= WIDEST:
             break

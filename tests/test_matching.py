@@ -65,6 +65,16 @@ def test_nearest_places_equal_brute_force(spark, monkeypatch):
             assert [n for _, n, _ in found] == [n for _, n in want]
 
 
+def test_only_the_nearest_of_each_list_are_sorted(spark, capsys):
+    # Made-up places so few that they are searched at once, which leaves the search in the plan.
+    places = spark.createDataFrame([(i, 0.0, 40.0 * i) for i in range(4)], "id long, lat double, lon double")
+    found = distances.nearest_places(places, 3)
+    assert found.count() == 12
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Window") < plan.index("Generate explode(slice(")
+
+
 def test_search_marks_words_and_ranks_records(spark):
     # Made-up records.
     texts = [(3, "Pain. Chest pain!", "a"), (3, "Pain. Chest pain!", "a"), (1, "No complaints of paint.", "b"), (2, "chest X-ray", "b"), (4, None, "a")]
