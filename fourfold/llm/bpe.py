@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 #: Characters of the encoded words, and checked token pairs, that a task keeps; beyond them it starts anew, with equal results.
-CACHE_CHARS = 4_000_000
+CACHE_CHARS = 2_000_000
 CACHE_PAIRS = 250_000
+#: Marks for words that were met once, by hash; a power of two. A word is kept from its second block on.
+MARKS = 1 << 20
 #: Characters whose words a task holds at a time.
 BLOCK_CHARS = 500_000
 #: White space of the split rule, as ranges of a character class.
@@ -112,6 +114,7 @@ class Encoder:
         self.n_checked = 0
         self.known: dict[str, bytes] = {}
         self.n_chars = 0
+        self.met = bytearray(MARKS)
 
     def step(self, name: bytes, byte: int) -> tuple[dict, bytes, list[tuple[int, int, dict[int, bool]]]]:
         """The row and name of the state after one more byte, and the tokens that end there, longest first."""
@@ -196,14 +199,14 @@ class Encoder:
             known[name] = b"".join(out)
             before = word
 
-    def learn(self, chunks: set[str]) -> None:
-        """Encode the chunks that are not yet known."""
+    def learn(self, chunks: set[str]) -> list[str]:
+        """Encode the chunks that are not yet known; all that became known by it, each once."""
         new = [c for c in chunks if c not in self.known]
         if self.n_chars > CACHE_CHARS:
             # Those in use now are mostly common ones.
             self.known = {c: self.known[c] for c in chunks if c in self.known}
             self.n_chars = sum(map(len, self.known))
-        self.n_chars += sum(map(len, new))
+            self.met = bytearray(MARKS)
         if self.n_checked > CACHE_PAIRS:
             for behind in self.behind.values():
                 behind.clear()
@@ -211,15 +214,28 @@ class Encoder:
         known = self.known
         # Letters alone, with a space before them or not, are one word.
         cut = {c: self.words.findall(c) for c in new if not (c.isalpha() or c[0] == " " and c[1:].isalpha())}
-        self.walk({c for c in new if c not in cut} | {w for words in cut.values() for w in words if w not in known})
+        plain = {c for c in new if c not in cut} | {w for words in cut.values() for w in words if w not in known}
+        self.walk(plain)
         for chunk, words in cut.items():
             known[chunk] = b"".join([known[w] for w in words])
+        return list(plain.union(cut))
+
+    def forget_rare(self, learnt: list[str]) -> None:
+        """Forget those of the words just learnt that were not met before; most of them never come again."""
+        known, met = self.known, self.met
+        for word in learnt:
+            mark = hash(word) & (MARKS - 1)
+            if met[mark]:
+                self.n_chars += len(word)
+            else:
+                met[mark] = 1
+                del known[word]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text; texts of special tokens inside a text become those tokens."""
         parts = [self.special.split(t) if self.special and self.special.search(t) else [t] for t in texts]
         chunks = [[self.chunks.findall(p) for p in some[::2]] for some in parts]
-        self.learn({c for some in chunks for part in some for c in part})
+        learnt = self.learn({c for some in chunks for part in some for c in part})
         out = []
         for some, cut in zip(parts, chunks):
             ids = []
@@ -228,6 +244,7 @@ class Encoder:
                 if 2 * i + 1 < len(some):
                     ids.append(np.array([self.special_ids[some[2 * i + 1]]], dtype="<u4").tobytes())
             out.append(b"".join(ids))
+        self.forget_rare(learnt)
         return out
 
 
@@ -240,7 +257,8 @@ def _blocks(batch: pa.Array) -> Iterator[list[str]]:
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
-    yield block
+    if block:
+        yield block
 
 
 def _text_of(tokens: Sequence[bytes], ids: bytes | None) -> str:
@@ -281,18 +299,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str
     @arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([pa.array(encoder().encode(block), pa.binary()) for block in _blocks(batch)])
+            for block in _blocks(batch):
+                yield pa.array(encoder().encode(block), pa.binary())
 
     @arrow_udf("struct<ids:binary,text:string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = shared.value["vocabulary"].tokens
         for batch in batches:
-            parts = []
             for block in _blocks(batch):
                 ids = encoder().encode(block)
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(ids, pa.binary()), pa.array([_text_of(tokens, x) for x in ids], pa.string())], ["ids", "text"]))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array([_text_of(tokens, x) for x in ids], pa.string())], ["ids", "text"])
 
     if decoded is None:
         return docs.withColumn(out, encoded(F.col(f"`{text}`")))

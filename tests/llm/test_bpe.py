@@ -36,6 +36,18 @@ def test_cache_that_starts_anew_changes_nothing(path, monkeypatch):
     assert [encoder.encode([t])[0] for t in TEXTS] == want
 
 
+def test_words_that_never_recur_take_no_memory(path):
+    encoder = bpe.Encoder(bpe.read_vocabulary(path))
+    # Words made up for the test: each text has 2,000 of its own and one that all share.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join([f"{n}{i:04}".translate(letters) for i in range(2000)] + ["common"]) for n in range(10)]
+    want = [bpe.Encoder(bpe.read_vocabulary(path)).encode([t])[0] for t in texts[:2]]
+    got = [encoder.encode([t])[0] for t in texts]
+    assert got[:2] == want and " common" in encoder.known
+    assert len(encoder.known) < 2000
+    assert [encoder.encode([t])[0] for t in texts] == got
+
+
 def test_texts_come_back(spark, path):
     vocabulary = bpe.read_vocabulary(path)
     rows = [(i, t, "other") for i, t in enumerate([*TEXTS, None, TEXTS[2]])]
