@@ -152,16 +152,17 @@ def _verify(docs: DataFrame, doc_id: str, text: str, groups: DataFrame) -> DataF
     """``a``, ``b``, ``links`` from the exact comparison of all texts in each group (``node``, ``copies``, ``root``)."""
     wanted = HashFilter(groups.select(F.xxhash64("node").alias("hash")))
 
-    @arrow_udf("binary")
-    def packed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for hashes, texts in batches:
-            held = wanted.holds(hashes.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)).tolist()
-            yield pa.array([shingles(hasher.words((texts[i].as_py() or "").encode())[0], SHINGLE_WORDS).tobytes() if h else None
-                            for i, h in enumerate(held)], pa.binary())
+        for batch in batches:
+            nodes, hashes, texts = batch.columns
+            held = np.flatnonzero(wanted.holds(hashes.to_numpy().view(np.uint64)))
+            sets = [shingles(hasher.words((texts[i].as_py() or "").encode())[0], SHINGLE_WORDS).tobytes() for i in held.tolist()]
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(held)), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     key = F.col(f"`{doc_id}`").cast("long")
-    sets = docs.select(key.alias("node"), packed(F.xxhash64(key), F.col(f"`{text}`")).alias("shingles")).where("shingles IS NOT NULL")
+    # Rows that aren't wanted are left out inside the one Python step: a filter on a function's result would run it twice.
+    sets = docs.select(key.alias("node"), F.xxhash64(key), F.col(f"`{text}`")).mapInArrow(packed, "node bigint, shingles binary")
     sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = groups.join(sizes, "root").withColumn("side", F.pmod(F.xxhash64("node", F.lit(3)), F.col("blocks")).cast("int"))
     rows = sets.join(placed, "node").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))

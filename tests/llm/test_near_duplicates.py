@@ -70,6 +70,14 @@ def test_odd_rows(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_are_cut_once_for_the_exact_comparison(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    groups = spark.createDataFrame([(1, 1, 1), (2, 1, 1)], "node long, copies long, root long")
+    plan = near_duplicates._verify(docs, "doc_id", "text", groups)._jdf.queryExecution().executedPlan().toString()
+    # One step cuts texts into shingles, the other compares them; each step of a task holds a Python worker of its own.
+    assert len(re.findall(r"ArrowEvalPython|MapInArrow", plan)) == 2
+
+
 def test_all_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     assert result(docs) == brute([(r.doc_id, r.text) for r in docs.collect()])
